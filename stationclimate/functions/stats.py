@@ -58,3 +58,25 @@ def exact_mean_1dp(c: Column | str) -> Column:
 def exact_total_1dp(c: Column | str) -> Column:
     """Aggregate: sum of non-NULL readings rounded to 1 decimal; NULL if none."""
     return round_1dp(exact_sum(c))
+
+
+# The same exact forms as DuckDB SQL text, for reference queries in tests.
+
+def sql_sum(x: str) -> str:
+    return f"SUM(TRY_CAST({x} AS DECIMAL(18,6)))"
+
+
+def sql_count(x: str) -> str:
+    return f"COUNT(TRY_CAST({x} AS DECIMAL(18,6)))"
+
+
+def sql_mean(x: str) -> str:
+    return f"(CAST({sql_sum(x)} AS DOUBLE) / NULLIF({sql_count(x)}, 0))"
+
+
+def sql_mean_1dp(x: str) -> str:
+    return f"(ROUND(CAST({sql_sum(x)} * 10 AS DOUBLE) / NULLIF({sql_count(x)}, 0)) / 10 + 0.0)"
+
+
+def sql_total_1dp(x: str) -> str:
+    return f"(ROUND(CAST({sql_sum(x)} * 10 AS DOUBLE)) / 10 + 0.0)"

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationclimate.functions.calendar import decade
-from stationclimate.functions.stats import exact_mean_1dp
+from stationclimate.functions.stats import exact_mean_1dp, sql_mean_1dp
 from stationclimate.schema import FLAG_NAMES, VALUE_COLUMNS
 
 RECENT_COLUMNS = ["name", "year", "month", "tmax_c", "tmin_c", "rain_mm", "sun_hours"]
@@ -130,3 +130,64 @@ __all__ = [
     "observations_wide", "station_observations", "station_lookup", "station_list",
     "recent_weather", "latest_observations", "load_summary", "archive_decade_trends",
 ]
+
+
+# Reference SQL (DuckDB) over views named like the archive tables.
+
+OBSERVATIONS_WIDE_SQL = """
+SELECT o.observation_id, o.location_id, d.year, d.month, d.season,
+       m.tmax_c, m.tmax_estimated, m.tmin_c, m.tmin_estimated, m.air_frost_days, m.air_frost_estimated,
+       m.rain_mm, m.rain_estimated, m.sun_hours, m.sun_estimated
+FROM legacy_observations o
+JOIN legacy_date_time d ON d.date_id = o.date_id
+JOIN legacy_metrics m ON m.metric_id = o.metric_id
+"""
+
+STATION_OBSERVATIONS_SQL = f"""
+SELECT l.name, w.year, w.month,
+  w.tmax_c, COALESCE(w.tmax_estimated = 1, false) AS tmax_estimated,
+  w.tmin_c, COALESCE(w.tmin_estimated = 1, false) AS tmin_estimated,
+  w.air_frost_days, COALESCE(w.air_frost_estimated = 1, false) AS air_frost_estimated,
+  w.rain_mm, COALESCE(w.rain_estimated = 1, false) AS rain_estimated,
+  w.sun_hours, COALESCE(w.sun_estimated = 1, false) AS sun_estimated
+FROM ({OBSERVATIONS_WIDE_SQL}) w JOIN legacy_locations l ON l.location_id = w.location_id
+"""
+
+STATION_LOOKUP_SQL = """
+SELECT name, latitude, longitude, elevation_m FROM legacy_locations
+WHERE contains(lower(name), lower('')) ORDER BY location_id LIMIT 1
+"""
+
+STATION_LIST_SQL = "SELECT name FROM legacy_locations"
+
+RECENT_WEATHER_SQL = f"""
+WITH s AS ({STATION_LOOKUP_SQL})
+SELECT CAST(row_number() OVER (ORDER BY year DESC, month DESC) AS INTEGER) AS rank,
+       name, year, month, tmax_c, tmin_c, rain_mm, sun_hours
+FROM ({STATION_OBSERVATIONS_SQL}) WHERE name IN (SELECT name FROM s)
+ORDER BY year DESC, month DESC LIMIT 6
+"""
+
+LATEST_OBSERVATIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY year DESC, month DESC, observation_id) AS INTEGER) AS rank,
+       l.name, year, month, tmax_c, tmin_c, rain_mm, sun_hours
+FROM ({OBSERVATIONS_WIDE_SQL}) w LEFT JOIN legacy_locations l ON l.location_id = w.location_id
+ORDER BY year DESC, month DESC, observation_id LIMIT 3
+"""
+
+LOAD_SUMMARY_SQL = """
+SELECT (SELECT COUNT(*) FROM legacy_observations) AS n_observations,
+       (SELECT MIN(year) FROM legacy_date_time) AS min_year,
+       (SELECT MAX(year) FROM legacy_date_time) AS max_year
+"""
+
+
+def _legacy_decade_sql() -> str:
+    return (
+        f"SELECT CAST((year // 10) * 10 AS INTEGER) AS decade, {sql_mean_1dp('tmax_c')} AS avg_tmax_c, "
+        f"{sql_mean_1dp('tmin_c')} AS avg_tmin_c, {sql_mean_1dp('rain_mm')} AS avg_rain_mm "
+        f"FROM ({OBSERVATIONS_WIDE_SQL}) GROUP BY 1"
+    )
+
+
+LEGACY_DECADE_TRENDS_SQL = _legacy_decade_sql()

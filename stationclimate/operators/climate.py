@@ -25,7 +25,13 @@ from stationclimate.functions.stats import (
     exact_sum,
     exact_total_1dp,
     mean_of,
+    sql_count,
+    sql_mean,
+    sql_mean_1dp,
+    sql_sum,
+    sql_total_1dp,
 )
+from stationclimate.operators.current import CURRENT_MONTHLY_RECORDS_SQL
 from stationclimate.schema import MEASURE_SHORT, MEASURES
 
 SUNNIER = "Sunnier than average"
@@ -328,3 +334,183 @@ def station_climate_summary(records: DataFrame) -> DataFrame:
         F.col("dry.v").alias("driest_rain_mm"),
         "sun_first_year",
     )
+
+
+# Reference SQL (DuckDB) over a view named station_text (and station_registry).
+
+_R = f"WITH records AS ({CURRENT_MONTHLY_RECORDS_SQL}) "
+_SEASON_SQL = ("CASE WHEN month IN (12, 1, 2) THEN 'Winter' WHEN month IN (3, 4, 5) THEN 'Spring' "
+               "WHEN month IN (6, 7, 8) THEN 'Summer' ELSE 'Autumn' END")
+_DECADE_SQL = "CAST((year // 10) * 10 AS INTEGER)"
+
+DERIVE_SEASON_SQL = _R + f"SELECT station, year, month, {_SEASON_SQL} AS season FROM records"
+
+RAINFALL_TREND_SQL = _R + "SELECT station, month, rain_mm FROM records WHERE year = 1990"
+
+AVG_TEMP_BY_MONTH_SQL = _R + (
+    f"SELECT station, month, {sql_mean_1dp('tmax_c')} AS avg_tmax_c, {sql_mean_1dp('tmin_c')} AS avg_tmin_c "
+    "FROM records GROUP BY station, month"
+)
+
+NETWORK_AVG_TEMP_BY_MONTH_SQL = _R + (
+    f"SELECT month, {sql_mean_1dp('tmax_c')} AS avg_tmax_c, {sql_mean_1dp('tmin_c')} AS avg_tmin_c "
+    "FROM records GROUP BY month"
+)
+
+RAINFALL_BY_SEASON_SQL = _R + (
+    f"SELECT station, {_SEASON_SQL} AS season, {sql_total_1dp('rain_mm')} AS total_rain_mm_all_years, "
+    f"{sql_mean_1dp('rain_mm')} AS avg_rain_mm_per_month FROM records GROUP BY 1, 2"
+)
+
+NETWORK_RAINFALL_BY_SEASON_SQL = _R + (
+    f"SELECT {_SEASON_SQL} AS season, {sql_total_1dp('rain_mm')} AS total_rain_mm_all_years, "
+    f"{sql_mean_1dp('rain_mm')} AS avg_rain_mm_per_month FROM records GROUP BY 1"
+)
+
+SUNSHINE_NORMS_SQL = _R + (
+    f"SELECT station, month, {sql_mean('sun_hours')} AS avg_sun FROM records "
+    "WHERE sun_hours IS NOT NULL GROUP BY station, month"
+)
+
+CLASSIFY_SUNSHINE_SQL = _R + f"""
+, norms AS (
+  SELECT station, month, {sql_sum('sun_hours')} AS s, {sql_count('sun_hours')} AS n
+  FROM records WHERE sun_hours IS NOT NULL GROUP BY station, month
+)
+SELECT r.station, r.year, r.month, r.sun_hours,
+  CASE WHEN CAST(r.sun_hours AS DECIMAL(18,6)) * n >= s THEN 'Sunnier than average'
+       ELSE 'Cloudier than average' END AS classification
+FROM records r JOIN norms USING (station, month) WHERE r.sun_hours IS NOT NULL
+"""
+
+SUNNY_VS_CLOUDY_SQL = (
+    f"SELECT station, classification, COUNT(*) AS n_months FROM ({CLASSIFY_SUNSHINE_SQL}) GROUP BY 1, 2"
+)
+
+NETWORK_SUNNY_VS_CLOUDY_SQL = _R + f"""
+, norms AS (
+  SELECT month, {sql_sum('sun_hours')} AS s, {sql_count('sun_hours')} AS n
+  FROM records WHERE sun_hours IS NOT NULL GROUP BY month
+)
+SELECT CASE WHEN CAST(r.sun_hours AS DECIMAL(18,6)) * n >= s THEN 'Sunnier than average'
+            ELSE 'Cloudier than average' END AS classification, COUNT(*) AS n_months
+FROM records r JOIN norms USING (month) WHERE r.sun_hours IS NOT NULL GROUP BY 1
+"""
+
+DECADE_TRENDS_SQL = _R + (
+    f"SELECT station, {_DECADE_SQL} AS decade, {sql_mean_1dp('tmax_c')} AS avg_tmax_c, "
+    f"{sql_mean_1dp('tmin_c')} AS avg_tmin_c, {sql_mean_1dp('rain_mm')} AS avg_rain_mm "
+    "FROM records GROUP BY 1, 2"
+)
+
+NETWORK_DECADE_TRENDS_SQL = _R + (
+    f"SELECT {_DECADE_SQL} AS decade, {sql_mean_1dp('tmax_c')} AS avg_tmax_c, "
+    f"{sql_mean_1dp('tmin_c')} AS avg_tmin_c, {sql_mean_1dp('rain_mm')} AS avg_rain_mm "
+    "FROM records GROUP BY 1"
+)
+
+MONTHLY_RAINFALL_PROFILE_SQL = _R + (
+    "SELECT station, month, CASE WHEN month BETWEEN 1 AND 12 THEN "
+    "['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'][month] END AS month_name, "
+    f"{sql_mean('rain_mm')} AS avg_rain_mm FROM records WHERE rain_mm IS NOT NULL GROUP BY station, month"
+)
+
+ANNUAL_TEMPERATURE_TREND_SQL = _R + (
+    f"SELECT station, year, {sql_mean('tmax_c')} AS avg_tmax_c, {sql_mean('tmin_c')} AS avg_tmin_c "
+    "FROM records WHERE tmax_c IS NOT NULL AND tmin_c IS NOT NULL GROUP BY station, year HAVING COUNT(*) = 12"
+)
+
+NETWORK_ANNUAL_TEMPERATURE_TREND_SQL = _R + f"""
+, full_years AS (
+  SELECT station, year FROM records WHERE tmax_c IS NOT NULL AND tmin_c IS NOT NULL
+  GROUP BY station, year HAVING COUNT(*) = 12
+)
+SELECT year, COUNT(DISTINCT station) AS n_stations, {sql_mean('tmax_c')} AS avg_tmax_c,
+       {sql_mean('tmin_c')} AS avg_tmin_c
+FROM records JOIN full_years USING (station, year)
+WHERE tmax_c IS NOT NULL AND tmin_c IS NOT NULL GROUP BY year
+"""
+
+DECADE_TMAX_BANDS_SQL = _R + f"""
+SELECT station, decade, CAST(decade AS VARCHAR) || 's' AS label, CAST(s AS DOUBLE) / n AS avg_tmax_c,
+       CASE WHEN s < 14.5 * n THEN 'cool' ELSE 'warm' END AS band
+FROM (SELECT station, {_DECADE_SQL} AS decade, {sql_sum('tmax_c')} AS s, {sql_count('tmax_c')} AS n
+      FROM records WHERE tmax_c IS NOT NULL GROUP BY 1, 2)
+"""
+
+DECADE_WARMING_SQL = f"""
+WITH t AS ({DECADE_TRENDS_SQL}),
+ends AS (
+  SELECT station, MIN(decade) AS first_decade, MAX(decade) AS last_decade FROM t GROUP BY station
+)
+SELECT e.station, first_decade, last_decade,
+  CAST(ROUND(CAST(l.avg_tmax_c AS DECIMAL(20,1)) - CAST(f.avg_tmax_c AS DECIMAL(20,1)), 1) AS DOUBLE) + 0.0
+    AS delta_tmax_c,
+  CAST(ROUND(CAST(l.avg_tmin_c AS DECIMAL(20,1)) - CAST(f.avg_tmin_c AS DECIMAL(20,1)), 1) AS DOUBLE) + 0.0
+    AS delta_tmin_c
+FROM ends e JOIN t f ON f.station = e.station AND f.decade = e.first_decade
+            JOIN t l ON l.station = e.station AND l.decade = e.last_decade
+"""
+
+WARMING_LEADERBOARD_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY delta_tmax_c DESC, station) AS INTEGER) AS rank,
+       station, first_decade, last_decade, delta_tmax_c
+FROM ({DECADE_WARMING_SQL})
+WHERE delta_tmax_c IS NOT NULL AND first_decade <> last_decade
+ORDER BY delta_tmax_c DESC, station LIMIT 20
+"""
+
+SUNSHINE_RECORD_START_SQL = _R + (
+    "SELECT station, MIN(CASE WHEN sun_hours IS NOT NULL THEN year END) AS first_year "
+    "FROM records GROUP BY station"
+)
+
+DATA_QUALITY_BY_STATION_SQL = _R + """
+SELECT station, COUNT(*) AS n_records,
+  COUNT(*) FILTER (WHERE tmax_c IS NULL) AS missing_tmax, COUNT(*) FILTER (WHERE tmax_estimated) AS estimated_tmax,
+  COUNT(*) FILTER (WHERE tmin_c IS NULL) AS missing_tmin, COUNT(*) FILTER (WHERE tmin_estimated) AS estimated_tmin,
+  COUNT(*) FILTER (WHERE air_frost_days IS NULL) AS missing_air_frost,
+  COUNT(*) FILTER (WHERE air_frost_estimated) AS estimated_air_frost,
+  COUNT(*) FILTER (WHERE rain_mm IS NULL) AS missing_rain, COUNT(*) FILTER (WHERE rain_estimated) AS estimated_rain,
+  COUNT(*) FILTER (WHERE sun_hours IS NULL) AS missing_sun, COUNT(*) FILTER (WHERE sun_estimated) AS estimated_sun
+FROM records GROUP BY station
+"""
+
+STATIONS_REPORTING_BY_YEAR_SQL = _R + """
+, sy AS (
+  SELECT station, year, COUNT(*) AS n,
+         COUNT(DISTINCT CASE WHEN month BETWEEN 1 AND 12 THEN month END) AS months
+  FROM records GROUP BY station, year
+)
+SELECT year, COUNT(*) AS n_stations, SUM(n)::BIGINT AS n_records,
+       COUNT(*) FILTER (WHERE months = 12) AS n_complete_stations
+FROM sy GROUP BY year
+"""
+
+STATION_CATALOG_SQL = _R + """
+, span AS (SELECT station, COUNT(*) AS n, MIN(year) AS first_year, MAX(year) AS last_year
+           FROM records GROUP BY station)
+SELECT file_name, name, latitude, longitude, elevation_m, COALESCE(n, 0)::BIGINT AS n_records,
+       first_year, last_year
+FROM station_registry LEFT JOIN span ON span.station = station_registry.file_name
+"""
+
+STATION_CLIMATE_SUMMARY_SQL = f"""
+WITH records AS ({CURRENT_MONTHLY_RECORDS_SQL}),
+span AS (
+  SELECT station, COUNT(*) AS n_records, MIN(year) AS first_year, MAX(year) AS last_year,
+         MIN(CASE WHEN sun_hours IS NOT NULL THEN year END) AS sun_first_year
+  FROM records GROUP BY station
+), wet AS (
+  SELECT station, year AS wettest_year, month AS wettest_month, rain_mm AS wettest_rain_mm FROM (
+    SELECT *, row_number() OVER (PARTITION BY station ORDER BY rain_mm DESC, year, month) AS rn
+    FROM records WHERE rain_mm IS NOT NULL) WHERE rn = 1
+), dry AS (
+  SELECT station, year AS driest_year, month AS driest_month, rain_mm AS driest_rain_mm FROM (
+    SELECT *, row_number() OVER (PARTITION BY station ORDER BY rain_mm, year, month) AS rn
+    FROM records WHERE rain_mm IS NOT NULL) WHERE rn = 1
+), warm AS ({DECADE_WARMING_SQL})
+SELECT span.station, n_records, first_year, last_year, first_decade, last_decade, delta_tmax_c, delta_tmin_c,
+       wettest_year, wettest_month, wettest_rain_mm, driest_year, driest_month, driest_rain_mm, sun_first_year
+FROM span LEFT JOIN warm USING (station) LEFT JOIN wet USING (station) LEFT JOIN dry USING (station)
+"""

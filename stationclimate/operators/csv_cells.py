@@ -75,3 +75,48 @@ def csv_flag_anomalies(cells: DataFrame) -> DataFrame:
             F.sum(nan).cast("long").alias("nan_measures"),
         )
     )
+
+
+# Reference SQL (DuckDB) over a view named monthly_csv.
+
+_NUMBER_SQL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+
+
+def _num_sql(c: str) -> str:
+    return f"CASE WHEN regexp_matches(trim({c}), '{_NUMBER_SQL}') THEN TRY_CAST(trim({c}) AS DOUBLE) END"
+
+
+def _flag_sql(c: str) -> str:
+    return f"COALESCE(lower(trim({c})) IN ('true', '1'), false)"
+
+
+_LINES_SQL = ("(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY csv_file, line_no) AS rn "
+              "FROM monthly_csv) WHERE rn = 1)")
+
+NORMALISE_FLAGS_SQL = (
+    "SELECT csv_file, line_no, "
+    + ", ".join(f"CAST({_flag_sql(f)} AS INTEGER) AS {f}" for f in FLAG_NAMES)
+    + f" FROM {_LINES_SQL}"
+)
+
+NAN_TO_NULL_SQL = (
+    "SELECT csv_file, line_no, "
+    + ", ".join(f"{_num_sql(m)} AS {m}" for m in MEASURE_NAMES)
+    + f" FROM {_LINES_SQL}"
+)
+
+IMPORT_CLEAN_CSV_SQL = (
+    "SELECT csv_file, line_no, "
+    r"regexp_replace(regexp_extract(csv_file, '[^/]*\z'), '_clean\.csv\z', '') AS station, "
+    "TRY_CAST(trim(year) AS INTEGER) AS year, TRY_CAST(trim(month) AS INTEGER) AS month, "
+    + ", ".join(f"{_num_sql(c)} AS {c}" if c in MEASURE_NAMES else f"{_flag_sql(c)} AS {c}" for c in VALUE_COLUMNS)
+    + f" FROM {_LINES_SQL}"
+)
+
+CSV_FLAG_ANOMALIES_SQL = (
+    "SELECT csv_file, COUNT(*) AS n_rows, CAST(SUM("
+    + " + ".join(f"CASE WHEN {f} IN ('True', 'False') THEN 0 ELSE 1 END" for f in FLAG_NAMES)
+    + ") AS BIGINT) AS odd_flags, CAST(SUM("
+    + " + ".join(f"CASE WHEN lower({m}) = 'nan' THEN 1 ELSE 0 END" for m in MEASURE_NAMES)
+    + f") AS BIGINT) AS nan_measures FROM {_LINES_SQL} GROUP BY csv_file"
+)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationclimate.functions.cells import station_of, strip_trailing_cr
-from stationclimate.operators.parsing import parsed_records
+from stationclimate.operators.parsing import DECODED_LINES_SQL, parsed_records
 from stationclimate.schema import VALUE_COLUMNS
 
 RECORD_COLUMNS = ["station", "year", "month", "source", "fetched_at", *VALUE_COLUMNS]
@@ -148,3 +148,68 @@ def month_revisions(decoded: DataFrame) -> DataFrame:
         )
         .where(F.col("n_versions") >= 2)
     )
+
+
+# Reference SQL (DuckDB) over a view named station_text (and station_registry).
+
+_STATION_SQL = r"regexp_extract(source, '[^/]*\z')"
+
+LATEST_FETCH_SQL = f"""
+SELECT source FROM (
+  SELECT source, row_number() OVER (PARTITION BY {_STATION_SQL} ORDER BY fetched_at DESC, source DESC) AS rn
+  FROM (SELECT DISTINCT source, fetched_at FROM station_text)
+) WHERE rn = 1
+"""
+
+CURRENT_MONTHLY_RECORDS_SQL = f"""
+SELECT station, year, month, source, fetched_at, tmax_c, tmax_estimated, tmin_c, tmin_estimated,
+  air_frost_days, air_frost_estimated, rain_mm, rain_estimated, sun_hours, sun_estimated
+FROM (
+  SELECT d.*, row_number() OVER (PARTITION BY station, year, month ORDER BY line_no DESC) AS rn
+  FROM ({DECODED_LINES_SQL}) d WHERE source IN ({LATEST_FETCH_SQL})
+) WHERE rn = 1
+"""
+
+REPEATED_DELIVERIES_SQL = """
+WITH per_line AS (
+  SELECT source, line_no, COUNT(*) AS copies, MAX(fetched_at) AS fetched_at FROM station_text GROUP BY 1, 2
+)
+SELECT source, MAX(fetched_at) AS fetched_at,
+       COALESCE(SUM(CASE WHEN line_no = 1 THEN copies END), 0)::BIGINT AS n_copies,
+       COUNT(*) AS n_lines
+FROM per_line GROUP BY source HAVING MAX(copies) > 1
+"""
+
+UNREGISTERED_STATION_FILES_SQL = f"""
+SELECT {_STATION_SQL} AS station, COUNT(DISTINCT source) AS n_fetches, MAX(fetched_at) AS last_fetched_at
+FROM station_text
+WHERE {_STATION_SQL} NOT IN (SELECT file_name FROM station_registry WHERE file_name IS NOT NULL)
+GROUP BY 1
+"""
+
+MONTH_REVISIONS_SQL = f"""
+SELECT station, year, month, COUNT(DISTINCT source) AS n_fetches,
+  COUNT(DISTINCT (tmax_c, tmax_estimated, tmin_c, tmin_estimated, air_frost_days, air_frost_estimated,
+                  rain_mm, rain_estimated, sun_hours, sun_estimated)) AS n_versions,
+  MIN(fetched_at) AS first_fetched_at, MAX(fetched_at) AS last_fetched_at
+FROM ({DECODED_LINES_SQL}) GROUP BY 1, 2, 3
+HAVING n_versions >= 2
+"""
+
+STATION_FRESHNESS_SQL = rf"""
+WITH f AS (
+  SELECT {_STATION_SQL} AS station, COUNT(DISTINCT source) AS n_fetches, MAX(fetched_at) AS last_fetched_at
+  FROM station_text GROUP BY 1
+), r AS (
+  SELECT station, arg_max(year, year * 1000 + month) AS last_year, arg_max(month, year * 1000 + month) AS last_month
+  FROM ({CURRENT_MONTHLY_RECORDS_SQL}) GROUP BY 1
+), t AS (
+  SELECT source, line_no, regexp_replace(regexp_replace(line, '^[ \t\r]+', ''), '[ \t\r]+\z', '') AS text
+  FROM station_text WHERE source IN ({LATEST_FETCH_SQL})
+), c AS (
+  SELECT {_STATION_SQL} AS station, arg_max(text, line_no) = 'Site closed' AS closed
+  FROM t WHERE text <> '' GROUP BY source
+)
+SELECT f.station, n_fetches, last_fetched_at, last_year, last_month, COALESCE(closed, false) AS closed
+FROM f LEFT JOIN r USING (station) LEFT JOIN c USING (station)
+"""

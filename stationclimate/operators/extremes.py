@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationclimate.operators.current import CURRENT_MONTHLY_RECORDS_SQL
+
 
 def _order(measure: str, descending: bool, with_station: bool) -> list[F.Column]:
     first = F.desc(measure) if descending else F.asc(measure)
@@ -60,3 +62,31 @@ def wettest_months(records: DataFrame, n: int = 5, by_station: bool = True) -> D
 def driest_months(records: DataFrame, n: int = 5, by_station: bool = True) -> DataFrame:
     """Single months with the least rainfall; months without a reading excluded."""
     return top_months(records, "rain_mm", n, False, by_station)
+
+
+# Reference SQL (DuckDB) over a view named station_text.
+
+def _top_sql(measure: str, n: int, descending: bool, by_station: bool) -> str:
+    direction = "DESC" if descending else "ASC"
+    records = f"(SELECT * FROM ({CURRENT_MONTHLY_RECORDS_SQL}) WHERE {measure} IS NOT NULL)"
+    if by_station:
+        return (
+            f"SELECT station, year, month, {measure}, rank FROM ("
+            f"SELECT *, CAST(row_number() OVER (PARTITION BY station ORDER BY {measure} {direction}, year, month)"
+            f" AS INTEGER) AS rank FROM {records}) WHERE rank <= {n}"
+        )
+    order = f"{measure} {direction}, year, month, station"
+    return (
+        f"SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank, station, year, month, {measure} "
+        f"FROM {records} ORDER BY {order} LIMIT {n}"
+    )
+
+
+HOTTEST_MONTHS_SQL = _top_sql("tmax_c", 10, True, True)
+COLDEST_MONTHS_SQL = _top_sql("air_frost_days", 10, True, True)
+WETTEST_MONTHS_SQL = _top_sql("rain_mm", 5, True, True)
+DRIEST_MONTHS_SQL = _top_sql("rain_mm", 5, False, True)
+NETWORK_HOTTEST_MONTHS_SQL = _top_sql("tmax_c", 10, True, False)
+NETWORK_COLDEST_MONTHS_SQL = _top_sql("air_frost_days", 10, True, False)
+NETWORK_WETTEST_MONTHS_SQL = _top_sql("rain_mm", 5, True, False)
+NETWORK_DRIEST_MONTHS_SQL = _top_sql("rain_mm", 5, False, False)

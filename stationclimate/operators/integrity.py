@@ -75,3 +75,45 @@ def check_constraints(tables: dict[str, DataFrame], names: dict[str, str] | None
         _report(n["observations"], "metric_fk", foreign_key_violations(obs, "metric_id", wm, "metric_id")),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB) over views named like the archive tables.
+
+def _pk_sql(table: str, key: str) -> str:
+    return (f"SELECT COALESCE(SUM(CASE WHEN {key} IS NULL OR c > 1 THEN c ELSE 0 END), 0) FROM "
+            f"(SELECT {key}, COUNT(*) AS c FROM {table} GROUP BY {key})")
+
+
+def _unique_sql(table: str, keys: str) -> str:
+    present = " AND ".join(f"{k.strip()} IS NOT NULL" for k in keys.split(","))
+    return (f"SELECT COALESCE(SUM(CASE WHEN c > 1 THEN c ELSE 0 END), 0) FROM "
+            f"(SELECT {keys}, COUNT(*) AS c FROM {table} WHERE {present} GROUP BY {keys})")
+
+
+def _fk_sql(ref: str, parent: str, key: str) -> str:
+    return (f"SELECT COUNT(*) FROM legacy_observations WHERE {ref} IS NOT NULL "
+            f"AND {ref} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)")
+
+
+_RULES_SQL = [
+    ("legacy_locations", "primary_key", _pk_sql("legacy_locations", "location_id")),
+    ("legacy_locations", "name_not_null", "SELECT COUNT(*) FROM legacy_locations WHERE name IS NULL"),
+    ("legacy_locations", "name_unique", _unique_sql("legacy_locations", "name")),
+    ("legacy_date_time", "primary_key", _pk_sql("legacy_date_time", "date_id")),
+    ("legacy_date_time", "not_null",
+     "SELECT COUNT(*) FROM legacy_date_time WHERE year IS NULL OR month IS NULL OR season IS NULL"),
+    ("legacy_date_time", "year_month_unique", _unique_sql("legacy_date_time", "year, month")),
+    ("legacy_metrics", "primary_key", _pk_sql("legacy_metrics", "metric_id")),
+    ("legacy_observations", "primary_key", _pk_sql("legacy_observations", "observation_id")),
+    ("legacy_observations", "not_null",
+     "SELECT COUNT(*) FROM legacy_observations WHERE location_id IS NULL OR date_id IS NULL OR metric_id IS NULL"),
+    ("legacy_observations", "location_date_unique", _unique_sql("legacy_observations", "location_id, date_id")),
+    ("legacy_observations", "location_fk", _fk_sql("location_id", "legacy_locations", "location_id")),
+    ("legacy_observations", "date_fk", _fk_sql("date_id", "legacy_date_time", "date_id")),
+    ("legacy_observations", "metric_fk", _fk_sql("metric_id", "legacy_metrics", "metric_id")),
+]
+
+CHECK_CONSTRAINTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{r}' AS rule, CAST(({q}) AS BIGINT) AS n_violations"
+    for t, r, q in _RULES_SQL
+)

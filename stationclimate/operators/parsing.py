@@ -140,3 +140,101 @@ def parse_summary(records: DataFrame) -> DataFrame:
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
     )
+
+
+# Reference SQL (DuckDB) over a view named station_text. Tests run it to
+# check the Spark operators; it states the same rules in plain SQL.
+
+DATA_LINE_SQL = r"(?s)^[ \t]*([0-9]{4})[ \t]+([0-9]{1,2})[ \t]+(.*)\z"
+NUMBER_CELL_SQL = r"^([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\*?\z"
+
+
+def _cell_value_sql(cell: str) -> str:
+    return f"TRY_CAST(NULLIF(regexp_extract({cell}, '{NUMBER_CELL_SQL}', 1), '') AS DOUBLE)"
+
+
+def _cell_flag_sql(cell: str) -> str:
+    return f"COALESCE({_cell_value_sql(cell)} IS NOT NULL AND ends_with({cell}, '*'), false)"
+
+
+SCAN_STATION_TEXT_SQL = r"""
+SELECT source, fetched_at, line_no, regexp_replace(line, '\r\z', '') AS line
+FROM (SELECT DISTINCT source, fetched_at, line_no, line FROM station_text)
+"""
+
+# All data lines with at least five cells, copies of a file included.
+PARSED_LINES_SQL = (
+    r"""
+WITH clean AS (
+  SELECT source, fetched_at, line_no, regexp_replace(line, '\r\z', '') AS line FROM station_text
+), split AS (
+  SELECT source, fetched_at, line_no,
+         CAST(regexp_extract(line, '@DL', 1) AS INTEGER) AS year,
+         CAST(regexp_extract(line, '@DL', 2) AS INTEGER) AS month,
+         regexp_extract_all(replace(regexp_extract(line, '@DL', 3), 'Provisional', ''), '[^ \t]+') AS tok
+  FROM clean WHERE regexp_matches(line, '@DL')
+)
+SELECT source, fetched_at, line_no, year, month,
+       tok[1] AS tmax_raw, tok[2] AS tmin_raw, tok[3] AS af_raw, tok[4] AS rain_raw, tok[5] AS sun_raw
+FROM split WHERE len(tok) >= 5
+""".replace("@DL", DATA_LINE_SQL)
+)
+
+DECODED_LINES_SQL = f"""
+WITH raw AS ({PARSED_LINES_SQL}),
+cells AS (SELECT *, regexp_replace(sun_raw, '#+\\z', '') AS sun_cell FROM raw)
+SELECT source, fetched_at, line_no, regexp_extract(source, '[^/]*\\z') AS station, year, month,
+  {_cell_value_sql('tmax_raw')} AS tmax_c, {_cell_flag_sql('tmax_raw')} AS tmax_estimated,
+  {_cell_value_sql('tmin_raw')} AS tmin_c, {_cell_flag_sql('tmin_raw')} AS tmin_estimated,
+  {_cell_value_sql('af_raw')} AS air_frost_days, {_cell_flag_sql('af_raw')} AS air_frost_estimated,
+  {_cell_value_sql('rain_raw')} AS rain_mm, {_cell_flag_sql('rain_raw')} AS rain_estimated,
+  {_cell_value_sql('sun_cell')} AS sun_hours, {_cell_flag_sql('sun_cell')} AS sun_estimated
+FROM cells
+"""
+
+PARSE_STATION_ROWS_SQL = f"""
+SELECT DISTINCT source, line_no, year, month, tmax_raw, tmin_raw, af_raw, rain_raw, sun_raw
+FROM ({PARSED_LINES_SQL})
+"""
+
+DECODE_MEASURES_SQL = f"""
+SELECT DISTINCT source, line_no, station, year, month, tmax_c, tmax_estimated, tmin_c, tmin_estimated,
+  air_frost_days, air_frost_estimated, rain_mm, rain_estimated, sun_hours, sun_estimated
+FROM ({DECODED_LINES_SQL})
+"""
+
+PARSE_SUMMARY_SQL = f"""
+SELECT source, station, COUNT(*) AS n_records, MIN(year) AS first_year, MAX(year) AS last_year
+FROM ({DECODE_MEASURES_SQL}) GROUP BY source, station
+"""
+
+REJECTED_LINES_SQL = (
+    r"""
+WITH latest AS (
+  SELECT source FROM (
+    SELECT source, row_number() OVER (PARTITION BY regexp_extract(source, '[^/]*\z')
+                                      ORDER BY fetched_at DESC, source DESC) AS rn
+    FROM (SELECT DISTINCT source, fetched_at FROM station_text)
+  ) WHERE rn = 1
+), clean AS (
+  SELECT DISTINCT source, line_no, regexp_replace(line, '\r\z', '') AS line
+  FROM station_text WHERE source IN (SELECT source FROM latest)
+), cand AS (
+  SELECT source, line_no, line,
+    regexp_extract_all(replace(regexp_extract(line, '@DL', 3), 'Provisional', ''), '[^ \t]+') AS tok
+  FROM clean WHERE regexp_matches(line, '@DL')
+), cells AS (
+  SELECT *, tok[1] AS c1, tok[2] AS c2, tok[3] AS c3, tok[4] AS c4, tok[5] AS c5,
+         regexp_replace(tok[5], '#+\z', '') AS c5v FROM cand
+)
+SELECT source, line_no, line,
+  CASE WHEN len(tok) < 5 THEN 'short_line' ELSE 'bad_cell' END AS reason
+FROM cells
+WHERE len(tok) < 5
+   OR (NOT regexp_matches(c1, '@NUM') AND c1 <> '---')
+   OR (NOT regexp_matches(c2, '@NUM') AND c2 <> '---')
+   OR (NOT regexp_matches(c3, '@NUM') AND c3 <> '---')
+   OR (NOT regexp_matches(c4, '@NUM') AND c4 <> '---')
+   OR (NOT regexp_matches(c5v, '@NUM') AND c5 <> '---')
+""".replace("@DL", DATA_LINE_SQL).replace("@NUM", NUMBER_CELL_SQL)
+)
