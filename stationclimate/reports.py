@@ -9,7 +9,10 @@ operators, name the output columns.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationclimate.operators import (
     archive,
@@ -21,7 +24,10 @@ from stationclimate.operators import (
     normalise,
     parsing,
 )
+from stationclimate.plans import charts, export, loader, sql_suite
 from stationclimate.schema import LEGACY_NAMES
+from stationclimate.session import run_folder
+from stationclimate.sources import tables as tables_source
 from stationclimate.sources.tables import read_table
 
 # Default parameters of the parameterised reports.
@@ -304,3 +310,39 @@ def build_weather_metrics(spark: SparkSession, root: str) -> DataFrame:
 def build_observations(spark: SparkSession, root: str) -> DataFrame:
     loaded, _ = _loaded(spark, root)
     return normalise.build_observations(loaded)
+
+
+# Jobs that write: each call takes a fresh folder under the session's
+# checkpoint root and returns a DataFrame over what it wrote.
+
+def load_station_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh of the four tables from current records; returns them joined back."""
+    out = run_folder(spark, "station-tables")
+    joined, report = loader.load_station_tables(spark, records(spark, root), _registry(spark, root), out)
+    print(report)
+    return joined
+
+
+def export_clean_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Current records written as one CSV per station, then read back."""
+    return export.export_clean_csv(spark, records(spark, root), run_folder(spark, "clean-csv"))
+
+
+def chart_series(spark: SparkSession, root: str) -> DataFrame:
+    """The three chart series stacked into one table."""
+    return charts.long_form(charts.chart_series(records(spark, root)))
+
+
+def open_station_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Open the archive's four tables as views; one row per table with its row count."""
+    tables = tables_source.open_station_tables(spark, root, names=LEGACY_NAMES)
+    parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit(name).alias("table_name"), F.lit(LEGACY_NAMES[name]).alias("stored_as"), "n_rows")
+        for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def analysis_sql_suite(spark: SparkSession, root: str) -> DataFrame:
+    """The standard analyses run as plain SQL over the archive's four tables."""
+    tables_source.open_station_tables(spark, root, names=LEGACY_NAMES)
+    return sql_suite.stacked(sql_suite.run_analysis_sql(spark))

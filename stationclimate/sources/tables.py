@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(root, name))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -50,7 +50,7 @@ def open_station_tables(
     for name, schema in NORMALISED_TABLES.items():
         stored = names.get(name, name)
         candidates = [table_path(root, stored), f"{root.rstrip('/')}/{stored}"]
-        path = next((p for p in candidates if _exists(spark, p)), None)
+        path = next((p for p in candidates if path_exists(spark, p)), None)
         if path is None:
             missing.append(stored)
             continue
