@@ -17,8 +17,19 @@ PLAIN_NUMBER_CELL = r"^([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\*
 PLAIN_NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 # A monthly data line: optional blanks or tabs, a 4-digit year, blanks or
-# tabs, a 1-2 digit month, blanks or tabs, then the rest of the line.
-DATA_LINE = r"(?s)^[ \t]*([0-9]{4})[ \t]+([0-9]{1,2})[ \t]+(.*)\z"
+# tabs, a 1-2 digit month, blanks or tabs, then the rest of the line (which
+# may be anything, so the pattern stops after the first blank or tab).
+DATA_LINE = r"^[ \t]*[0-9]{4}[ \t]+[0-9]{1,2}[ \t]"
+
+# The same start followed by at least five cells: checked on the line once
+# 'Provisional' is removed (the year and month part never contains it).
+FIVE_CELLS = r"^[ \t]*[0-9]{4}[ \t]+[0-9]{1,2}(?:[ \t]+[^ \t]+){5}"
+
+# Blanks and tabs, the only cell separators.
+BLANKS = " \t"
+
+# The characters a plain decimal number is written with.
+NUMBER_CHARS = "0123456789eE.+-"
 
 # The marker of a month whose values may still be revised.
 PROVISIONAL = "Provisional"
@@ -30,9 +41,14 @@ TOKEN = r"[^ \t]+"
 MISSING = "---"
 
 
+def _drop_last(text: Column) -> Column:
+    """The text without its last character."""
+    return F.substring(text, F.lit(1), F.length(text) - 1)
+
+
 def strip_trailing_cr(line: Column) -> Column:
     """Remove one trailing carriage return, keeping every other character."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), _drop_last(line)).otherwise(line)
 
 
 def station_of(source: Column) -> Column:
@@ -47,11 +63,18 @@ def decode_cell(cell: Column, sunshine: bool = False) -> tuple[Column, Column]:
     is a plain number, optionally followed by one '*', gives that number, and
     the flag is set exactly when the '*' is there. Anything else, '---'
     included, gives (NULL, false).
+
+    Written without regular expressions: the body (the cell less one trailing
+    '*') must consist of digits, signs, points and exponent letters only, and
+    must then cast to a double. Within that alphabet the cast accepts exactly
+    the plain decimal numbers of PLAIN_NUMBER_CELL.
     """
-    text = F.regexp_replace(cell, r"#+\z", "") if sunshine else cell
-    number = F.regexp_extract(text, PLAIN_NUMBER_CELL, 1)
-    value = F.when(number != "", number.try_cast("double"))
-    estimated = F.coalesce(value.isNotNull() & text.endswith("*"), F.lit(False))
+    text = F.rtrim(cell, F.lit("#")) if sunshine else cell
+    starred = text.endswith("*")
+    body = F.when(starred, _drop_last(text)).otherwise(text)
+    plain = F.length(F.translate(body, NUMBER_CHARS, "")) == 0
+    value = F.when(plain, body.try_cast("double"))
+    estimated = F.coalesce(value.isNotNull() & starred, F.lit(False))
     return value, estimated
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationclimate.functions.cells import station_of, strip_trailing_cr
+from stationclimate.functions.cells import station_of
 from stationclimate.operators.parsing import DECODED_LINES_SQL, parsed_records
 from stationclimate.schema import VALUE_COLUMNS
 
@@ -37,14 +37,18 @@ def fetches(lines: DataFrame) -> DataFrame:
 
 
 def latest_fetches(lines: DataFrame) -> DataFrame:
-    """Per station, the fetch with the greatest fetched_at, then the greatest source."""
+    """Per station, the fetch with the greatest fetched_at, then the greatest source.
+
+    Lines are first reduced to one row per fetch by a hash aggregate; the
+    choice per station then runs on that small table.
+    """
+    return latest_of(fetches(lines))
+
+
+def latest_of(files: DataFrame) -> DataFrame:
+    """Per station, the row of ``files`` (source, station, fetched_at) that is its latest fetch."""
     latest = F.max(F.struct("fetched_at", "source")).alias("latest")
-    return (
-        lines.select(station_of(F.col("source")).alias("station"), "fetched_at", "source")
-        .groupBy("station")
-        .agg(latest)
-        .select("station", "latest.source", "latest.fetched_at")
-    )
+    return files.groupBy("station").agg(latest).select("station", "latest.source", "latest.fetched_at")
 
 
 def latest_fetch_lines(lines: DataFrame) -> DataFrame:
@@ -60,11 +64,16 @@ def current_monthly_records(lines: DataFrame) -> DataFrame:
     """
     decoded = parsed_records(lines)
     chosen = decoded.join(latest_fetches(lines).select("source"), "source", "left_semi")
-    # Grouping by source first keeps the join's partitioning on source.
-    winner = F.max_by(F.struct("station", "fetched_at", *VALUE_COLUMNS), "line_no").alias("w")
-    return chosen.groupBy("source", "year", "month").agg(winner).select(
-        "w.station", "year", "month", "source", "w.fetched_at",
-        *[F.col(f"w.{c}").alias(c) for c in VALUE_COLUMNS],
+    # Grouping by source keeps the join's partitioning on source. Each column
+    # is its own max_by over line_no: primitive buffers keep the aggregate
+    # hash-based, and a report that reads few measures decodes only those.
+    # Copies of a line share its line_no and its values, so ties are harmless.
+    winners = [F.max_by(c, "line_no").alias(c) for c in VALUE_COLUMNS]
+    return (
+        chosen.groupBy("source", "year", "month")
+        .agg(F.max("fetched_at").alias("fetched_at"), *winners)
+        .select(station_of(F.col("source")).alias("station"), "year", "month", "source", "fetched_at",
+                *VALUE_COLUMNS)
     )
 
 
@@ -112,15 +121,18 @@ def station_freshness(lines: DataFrame, records: DataFrame | None = None) -> Dat
     reach = records.groupBy("station").agg(F.max(F.struct("year", "month")).alias("m")).select(
         "station", F.col("m.year").alias("last_year"), F.col("m.month").alias("last_month")
     )
-    trimmed = F.regexp_replace(strip_trailing_cr(F.col("line")), r"^[ \t\r]+|[ \t\r]+\z", "")
+    # The file ends closed when its last non-blank line is also its last
+    # 'Site closed' line: two line numbers, both plain hash aggregates.
+    text = F.btrim(F.col("line"), F.lit(" \t\r"))
     last_line = (
         latest_fetch_lines(lines)
-        .select("source", "line_no", trimmed.alias("text"))
-        .where(F.col("text") != "")
         .groupBy("source")
-        .agg(F.max_by("text", "line_no").alias("last_text"))
+        .agg(
+            F.max(F.when(text != "", F.col("line_no"))).alias("_last"),
+            F.max(F.when(text == "Site closed", F.col("line_no"))).alias("_closed"),
+        )
         .select(station_of(F.col("source")).alias("station"),
-                (F.col("last_text") == "Site closed").alias("closed"))
+                F.coalesce(F.col("_closed") == F.col("_last"), F.lit(False)).alias("closed"))
     )
     return (
         per_station.join(reach, "station", "left")

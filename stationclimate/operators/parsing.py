@@ -1,8 +1,8 @@
 """Station text lines to monthly records.
 
-The whole parser is one narrow stage: a regular expression recognises data
-lines, a second one splits them into tokens, and each token is decoded by
-column expressions. Nothing leaves the JVM and no row is shuffled until a
+The whole parser is one narrow stage: two anchored regular expressions
+recognise data lines, one split makes the tokens, and each token is decoded
+by plain string functions and a cast. Nothing leaves the JVM and no row is shuffled until a
 caller asks for distinct lines or groups records.
 """
 
@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationclimate.functions.cells import (
+    BLANKS,
     DATA_LINE,
+    FIVE_CELLS,
     MISSING,
     PROVISIONAL,
-    TOKEN,
     decode_cell,
     station_of,
     strip_trailing_cr,
@@ -30,21 +31,22 @@ def scan_station_text(lines: DataFrame) -> DataFrame:
     """Fetched lines, one row per distinct (source, line_no), trailing CR removed.
 
     A file delivered twice repeats every (source, line_no); the copies are
-    identical, so one of each is kept. The shuffle is on (source, line_no),
-    which never concentrates a file in one task.
+    identical rows, so a plain distinct keeps one of each. It is a hash
+    aggregate on the whole row, shuffled by all its columns, which never
+    concentrates a file in one task.
     """
     return (
         lines.select("source", "fetched_at", "line_no", strip_trailing_cr(F.col("line")).alias("line"))
-        .dropDuplicates(["source", "line_no"])
+        .distinct()
     )
 
 
-def _tokens(line: F.Column) -> tuple[F.Column, F.Column, F.Column, F.Column]:
+def _split_line(line: F.Column) -> tuple[F.Column, F.Column, F.Column]:
+    """(clean line, line without 'Provisional', its tokens split on blanks and tabs)."""
     clean = strip_trailing_cr(line)
-    is_data = clean.rlike(DATA_LINE)
-    rest = F.replace(F.regexp_extract(clean, DATA_LINE, 3), F.lit(PROVISIONAL), F.lit(""))
-    tokens = F.regexp_extract_all(rest, F.lit(TOKEN), 0)
-    return clean, is_data, tokens, F.size(tokens)
+    replaced = F.replace(clean, F.lit(PROVISIONAL), F.lit(""))
+    tokens = F.split(F.btrim(replaced, F.lit(BLANKS)), "[ \t]+")
+    return clean, replaced, tokens
 
 
 def parse_station_rows(lines: DataFrame, distinct: bool = False) -> DataFrame:
@@ -55,23 +57,28 @@ def parse_station_rows(lines: DataFrame, distinct: bool = False) -> DataFrame:
     ignored and months are not range-checked. With ``distinct`` the copies of
     a twice-delivered file collapse to one row per (source, line_no); the
     filter runs first, so only data lines are shuffled.
+
+    The filter is two anchored patterns that fail fast on other lines; the
+    line is then split once, and year, month and cells are its first seven
+    tokens (the year and month part holds no 'Provisional', so removing it
+    from the whole line equals removing it from the rest).
     """
-    clean, is_data, tokens, n_tokens = _tokens(F.col("line"))
+    clean, replaced, tokens = _split_line(F.col("line"))
     rows = (
-        lines.select("source", "fetched_at", "line_no", clean.alias("_clean"), is_data.alias("_is_data"),
-                     tokens.alias("_tokens"), n_tokens.alias("_n"))
-        .where(F.col("_is_data") & (F.col("_n") >= _MIN_CELLS))
+        lines.where(clean.rlike(DATA_LINE) & replaced.rlike(FIVE_CELLS))
+        .select("source", "fetched_at", "line_no", tokens.alias("_tokens"))
         .select(
             "source",
             "fetched_at",
             "line_no",
-            F.regexp_extract("_clean", DATA_LINE, 1).cast("int").alias("year"),
-            F.regexp_extract("_clean", DATA_LINE, 2).cast("int").alias("month"),
-            *[F.get(F.col("_tokens"), i).alias(name) for i, name in enumerate(RAW_CELLS)],
+            F.get(F.col("_tokens"), 0).cast("int").alias("year"),
+            F.get(F.col("_tokens"), 1).cast("int").alias("month"),
+            *[F.get(F.col("_tokens"), i + 2).alias(name) for i, name in enumerate(RAW_CELLS)],
         )
     )
     if distinct:
-        rows = rows.dropDuplicates(["source", "line_no"])
+        # Copies of a line are identical rows, so they parse to identical rows.
+        rows = rows.distinct()
     return rows
 
 
@@ -112,24 +119,24 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     once 'Provisional' is removed. ``bad_cell``: one of the first five tokens
     decodes to NULL although it is not exactly '---'. One row per distinct
     (source, line_no) of the given lines.
+
+    The five cells are checked by one higher-order function over the token
+    array, so the line is split once even where the check is evaluated.
     """
-    clean, is_data, tokens, n_tokens = _tokens(F.col("line"))
-    cells = [F.get(F.col("_tokens"), i) for i in range(_MIN_CELLS)]
-    bad = F.lit(False)
-    for i, cell in enumerate(cells):
-        value, _ = decode_cell(cell, sunshine=(i == _MIN_CELLS - 1))
-        bad = bad | (value.isNull() & (cell != F.lit(MISSING)))
+    clean, replaced, tokens = _split_line(F.col("line"))
+
+    def unreadable(cell: F.Column, i: F.Column) -> F.Column:
+        text = F.when(i == _MIN_CELLS - 1, F.rtrim(cell, F.lit("#"))).otherwise(cell)
+        value, _ = decode_cell(text)
+        return value.isNull() & (cell != F.lit(MISSING))
+
+    bad = F.array_contains(F.transform(F.slice(tokens, 3, _MIN_CELLS), unreadable), True)
+    reason = F.when(~replaced.rlike(FIVE_CELLS), "short_line").when(bad, "bad_cell")
     return (
-        lines.select("source", "line_no", clean.alias("line"), is_data.alias("_cand"),
-                     tokens.alias("_tokens"), n_tokens.alias("_n"))
-        .where("_cand")
-        .withColumn(
-            "reason",
-            F.when(F.col("_n") < _MIN_CELLS, "short_line").when(bad, "bad_cell"),
-        )
+        lines.where(clean.rlike(DATA_LINE))
+        .select("source", "line_no", clean.alias("line"), reason.alias("reason"))
         .where(F.col("reason").isNotNull())
-        .select("source", "line_no", "line", "reason")
-        .dropDuplicates(["source", "line_no"])
+        .distinct()
     )
 
 

@@ -36,7 +36,7 @@ LOOKUP_HINT = ""
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "station_text")
+    return read_table(spark, root, "station_text", spread=True)
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:

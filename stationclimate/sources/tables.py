@@ -15,13 +15,41 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
     """One input table (station_text, station_registry, ...) under ``root``.
 
     The schema is declared, so only the listed columns are read and a filter
-    or projection reaches the Parquet scan.
+    or projection reaches the Parquet scan. With ``spread``, an input too
+    small to fill every core is dealt round-robin over the cores first (see
+    spread_small_input).
     """
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(root, name))
+    path = table_path(root, name)
+    df = spark.read.schema(INPUT_TABLES[name]).parquet(path)
+    return spread_small_input(spark, df, path) if spread else df
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under a path."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def spread_small_input(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Deal a small input round-robin over all cores before per-row parsing.
+
+    A Parquet file is split by row groups, so a small file with one row group
+    is read, and parsed, by one task however many cores there are. When the
+    input is smaller than one split per core, a round-robin repartition (a
+    shuffle of at most that much data) lets every core parse. Large inputs
+    already yield a split per core and are left alone.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes")).rstrip("b"))
+    if input_bytes(spark, path) < cores * split:
+        return df.repartition(cores)
+    return df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
