@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationclimate.functions.cells import station_of
+from stationclimate.operators.joins import semi_join_checked
 from stationclimate.operators.parsing import DECODED_LINES_SQL, parsed_records
 from stationclimate.schema import VALUE_COLUMNS
 
@@ -52,18 +53,25 @@ def latest_of(files: DataFrame) -> DataFrame:
 
 
 def latest_fetch_lines(lines: DataFrame) -> DataFrame:
-    """The lines of each station's latest fetch (copies of a file included)."""
-    return lines.join(latest_fetches(lines).select("source"), "source", "left_semi")
+    """The lines of each station's latest fetch (copies of a file included).
+
+    The latest fetches (one row per station) are stored once and broadcast
+    when their measured size allows, so lines are filtered where they are
+    read and only the latest fetches' lines go on to a shuffle.
+    """
+    return semi_join_checked(lines, latest_fetches(lines).select("source"), "source")
 
 
-def current_monthly_records(lines: DataFrame) -> DataFrame:
+def current_monthly_records(lines: DataFrame, parse_from: DataFrame | None = None) -> DataFrame:
     """The records of each station's latest fetch, one per (station, year, month).
 
     Older fetches never contribute, even for months the latest one lacks.
     Within the latest fetch the greatest line_no wins a repeated month.
+    ``parse_from`` is the same lines laid out for parsing (for example spread
+    over more tasks); the latest fetches are found from ``lines`` itself.
     """
-    decoded = parsed_records(lines)
-    chosen = decoded.join(latest_fetches(lines).select("source"), "source", "left_semi")
+    decoded = parsed_records(lines if parse_from is None else parse_from)
+    chosen = semi_join_checked(decoded, latest_fetches(lines).select("source"), "source")
     # Grouping by source keeps the join's partitioning on source. Each column
     # is its own max_by over line_no: primitive buffers keep the aggregate
     # hash-based, and a report that reads few measures decodes only those.
@@ -81,20 +89,21 @@ def repeated_deliveries(lines: DataFrame) -> DataFrame:
     """Fetched files whose lines appear more than once.
 
     n_copies counts the copies of line 1; n_lines the distinct line numbers.
+    Line numbers run 1, 2, ... within a file, so the distinct count is the
+    greatest line number, and a file has repeated lines exactly when it has
+    more lines than that. Everything is one hash aggregate per source, which
+    each input partition reduces to a row per file before the shuffle.
     """
-    per_line = lines.groupBy("source", "line_no").agg(
-        F.count(F.lit(1)).alias("copies"), F.max("fetched_at").alias("fetched_at")
-    )
     return (
-        per_line.groupBy("source")
+        lines.groupBy("source")
         .agg(
             F.max("fetched_at").alias("fetched_at"),
-            F.coalesce(F.sum(F.when(F.col("line_no") == 1, F.col("copies"))), F.lit(0)).cast("long").alias("n_copies"),
-            F.count(F.lit(1)).alias("n_lines"),
-            F.max("copies").alias("_max_copies"),
+            F.count_if(F.col("line_no") == 1).alias("n_copies"),
+            F.max("line_no").cast("long").alias("n_lines"),
+            F.count(F.lit(1)).alias("_rows"),
         )
-        .where(F.col("_max_copies") > 1)
-        .drop("_max_copies")
+        .where(F.col("_rows") > F.col("n_lines"))
+        .drop("_rows")
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from stationclimate.schema import INPUT_TABLES, NORMALISED_TABLES
@@ -20,8 +21,8 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = False)
 
     The schema is declared, so only the listed columns are read and a filter
     or projection reaches the Parquet scan. With ``spread``, an input too
-    small to fill every core is dealt round-robin over the cores first (see
-    spread_small_input).
+    small to fill every core is dealt round-robin over the cores and kept in
+    memory (see spread_small_input).
     """
     path = table_path(root, name)
     df = spark.read.schema(INPUT_TABLES[name]).parquet(path)
@@ -36,19 +37,24 @@ def input_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
+# Inputs up to this many file splits count as small.
+SMALL_INPUT_SPLITS = 2
+
+
 def spread_small_input(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Deal a small input round-robin over all cores before per-row parsing.
+    """Deal a small input round-robin over all cores and keep it in memory.
 
     A Parquet file is split by row groups, so a small file with one row group
-    is read, and parsed, by one task however many cores there are. When the
-    input is smaller than one split per core, a round-robin repartition (a
-    shuffle of at most that much data) lets every core parse. Large inputs
-    already yield a split per core and are left alone.
+    is read, and parsed, by one task however many cores there are. An input
+    of at most SMALL_INPUT_SPLITS splits is dealt round-robin over the cores
+    and persisted: the line filters then run on every core, and further
+    queries over the same folder in the session read the copy in memory
+    (Spark's cache matches it by plan; lost blocks are recomputed). Larger
+    inputs already have a split per task and are read as they are.
     """
-    cores = spark.sparkContext.defaultParallelism
     split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes")).rstrip("b"))
-    if input_bytes(spark, path) < cores * split:
-        return df.repartition(cores)
+    if input_bytes(spark, path) <= SMALL_INPUT_SPLITS * split:
+        return df.repartition(spark.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
     return df
 
 
