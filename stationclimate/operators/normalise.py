@@ -13,6 +13,7 @@ runs of the builders agree and every reference resolves:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,12 +31,17 @@ class RegistryError(ValueError):
 def rank_rows(df: DataFrame, key: str, name: str = "rank") -> DataFrame:
     """Add the 1-based rank of a unique, non-NULL ``key`` as a bigint column.
 
-    The rows are range-partitioned on the key and stored once (checkpoint),
-    so partition contents are fixed; each partition's row count gives its
-    offset. Only the per-partition counts, one row per partition, are ever
-    combined in one place.
+    The rows are range-partitioned on the key and persisted, so the count of
+    each partition and its rows are read from the same copy; each
+    partition's row count gives its offset. Only the per-partition counts,
+    one row per partition, are ever combined in one place. Ranks depend on
+    the keys alone, so a recomputed partition gives the same ranks.
     """
-    ranged = df.repartitionByRange(key).withColumn("_part", F.spark_partition_id()).checkpoint()
+    ranged = (
+        df.repartitionByRange(key)
+        .withColumn("_part", F.spark_partition_id())
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         "_part",

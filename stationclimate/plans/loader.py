@@ -12,15 +12,16 @@ Steps, in order, none of which writes before every check has passed:
 5. A load report gives the observation count, the calendar's year range and
    the three latest records.
 
-The current records are checkpointed once, so the three tables derived from
-them, their checks and the quarantine read one stored copy instead of
-re-parsing the raw text each time.
+The current records are persisted once, so the three tables derived from
+them, their checks and the quarantine read one copy instead of re-parsing
+the raw text each time; the written tables are the durable result.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,9 +74,9 @@ def write_station_tables(
     breaks.
     """
     normalise.check_registry(registry)
-    records = records.checkpoint()
+    records = records.persist(StorageLevel.MEMORY_AND_DISK)
     ranked = normalise.ranked_registry(registry)
-    loaded = normalise.loaded_records(records, ranked)
+    loaded = normalise.loaded_records(records, ranked).persist(StorageLevel.MEMORY_AND_DISK)
     tables = {
         "locations": normalise.build_locations(registry, ranked),
         "date_time": normalise.build_date_time(loaded),
