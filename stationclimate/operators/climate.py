@@ -288,6 +288,52 @@ def stations_reporting_by_year(records: DataFrame) -> DataFrame:
     )
 
 
+def _anomaly(x: str, total: F.Column, n: F.Column) -> F.Column:
+    # x - total / n, exactly: (x * n - total) / n, one division.
+    return ((exact(x) * n - total).cast("double") / F.nullif(n, F.lit(0))).alias(f"{x}_anomaly")
+
+
+def station_month_anomalies(records: DataFrame) -> DataFrame:
+    """Each record's tmax, tmin and rain against its station's calendar-month norm.
+
+    The norm of a measure is the exact mean of its non-NULL values for the
+    station and calendar month over all years (the record included); the
+    anomaly is the value minus the norm, NULL when the value is NULL. The
+    norms are a window over (station, month), a group bounded by the years
+    on record.
+    """
+    w = Window.partitionBy("station", "month")
+    cols = []
+    for m in ("tmax_c", "tmin_c", "rain_mm"):
+        total, n = F.sum(exact(m)).over(w), F.count(exact(m)).over(w)
+        cols += [F.col(m), mean_of(total, n).alias(f"{m}_norm"), _anomaly(m, total, n)]
+    return records.select("station", "year", "month", *cols)
+
+
+def station_record_gaps(records: DataFrame) -> DataFrame:
+    """Per station, the calendar months missing between its first and last record.
+
+    Only months 1 to 12 count. A station whose records run from January 1990
+    to December 1999 expects 120 months; each one without a record is a gap.
+    """
+    calendar = records.where(F.col("month").between(1, 12)).select(
+        "station", (F.col("year") * 12 + F.col("month") - 1).alias("_m"))
+    spans = calendar.groupBy("station").agg(
+        F.min("_m").alias("_first"), F.max("_m").alias("_last"),
+        F.count_distinct("_m").alias("n_months_present"))
+    expected = F.col("_last") - F.col("_first") + 1
+    return spans.select(
+        "station",
+        F.floor(F.col("_first") / 12).cast("int").alias("first_year"),
+        (F.col("_first") % 12 + 1).cast("int").alias("first_month"),
+        F.floor(F.col("_last") / 12).cast("int").alias("last_year"),
+        (F.col("_last") % 12 + 1).cast("int").alias("last_month"),
+        expected.cast("long").alias("n_months_expected"),
+        F.col("n_months_present").cast("long").alias("n_months_present"),
+        (expected - F.col("n_months_present")).cast("long").alias("n_months_missing"),
+    )
+
+
 def station_span(records: DataFrame) -> DataFrame:
     """Per station: record count and first and last year."""
     return records.groupBy("station").agg(
@@ -514,3 +560,31 @@ SELECT span.station, n_records, first_year, last_year, first_decade, last_decade
        wettest_year, wettest_month, wettest_rain_mm, driest_year, driest_month, driest_rain_mm, sun_first_year
 FROM span LEFT JOIN warm USING (station) LEFT JOIN wet USING (station) LEFT JOIN dry USING (station)
 """
+
+STATION_MONTH_ANOMALIES_SQL = _R + f"""
+, norms AS (
+  SELECT station, month,
+         {sql_sum('tmax_c')} AS st, {sql_count('tmax_c')} AS nt,
+         {sql_sum('tmin_c')} AS sn, {sql_count('tmin_c')} AS nn,
+         {sql_sum('rain_mm')} AS sr, {sql_count('rain_mm')} AS nr
+  FROM records GROUP BY station, month
+)
+SELECT r.station, r.year, r.month,
+  r.tmax_c, CAST(st AS DOUBLE) / NULLIF(nt, 0) AS tmax_c_norm,
+  CAST(CAST(r.tmax_c AS DECIMAL(18,6)) * nt - st AS DOUBLE) / NULLIF(nt, 0) AS tmax_c_anomaly,
+  r.tmin_c, CAST(sn AS DOUBLE) / NULLIF(nn, 0) AS tmin_c_norm,
+  CAST(CAST(r.tmin_c AS DECIMAL(18,6)) * nn - sn AS DOUBLE) / NULLIF(nn, 0) AS tmin_c_anomaly,
+  r.rain_mm, CAST(sr AS DOUBLE) / NULLIF(nr, 0) AS rain_mm_norm,
+  CAST(CAST(r.rain_mm AS DECIMAL(18,6)) * nr - sr AS DOUBLE) / NULLIF(nr, 0) AS rain_mm_anomaly
+FROM records r JOIN norms USING (station, month)
+"""
+
+STATION_RECORD_GAPS_SQL = _R + """
+, m AS (SELECT station, year * 12 + month - 1 AS k FROM records WHERE month BETWEEN 1 AND 12),
+s AS (SELECT station, MIN(k) AS f, MAX(k) AS l, COUNT(DISTINCT k) AS present FROM m GROUP BY station)
+SELECT station, CAST(f // 12 AS INTEGER) AS first_year, CAST(f % 12 + 1 AS INTEGER) AS first_month,
+       CAST(l // 12 AS INTEGER) AS last_year, CAST(l % 12 + 1 AS INTEGER) AS last_month,
+       CAST(l - f + 1 AS BIGINT) AS n_months_expected, CAST(present AS BIGINT) AS n_months_present,
+       CAST(l - f + 1 - present AS BIGINT) AS n_months_missing
+FROM s
+"""

@@ -171,6 +171,14 @@ def stations_reporting_by_year(spark: SparkSession, root: str) -> DataFrame:
     return climate.stations_reporting_by_year(records(spark, root))
 
 
+def station_month_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return climate.station_month_anomalies(records(spark, root))
+
+
+def station_record_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return climate.station_record_gaps(records(spark, root))
+
+
 def station_catalog(spark: SparkSession, root: str) -> DataFrame:
     return climate.station_catalog(records(spark, root), _registry(spark, root))
 

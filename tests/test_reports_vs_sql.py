@@ -64,6 +64,8 @@ CASES = {
     "import_clean_csv": (reports.import_clean_csv, csv_cells.IMPORT_CLEAN_CSV_SQL),
     "normalise_flags": (reports.normalise_flags, csv_cells.NORMALISE_FLAGS_SQL),
     "nan_to_null": (reports.nan_to_null, csv_cells.NAN_TO_NULL_SQL),
+    "station_month_anomalies": (reports.station_month_anomalies, climate.STATION_MONTH_ANOMALIES_SQL),
+    "station_record_gaps": (reports.station_record_gaps, climate.STATION_RECORD_GAPS_SQL),
 }
 
 

@@ -105,3 +105,12 @@ def test_month_thirteen_is_autumn(spark):
 
 def test_source_text_is_whole():
     assert TESTVILLE.count("\n") == 13
+
+
+def test_record_gaps_and_anomalies(records):
+    gaps = climate.station_record_gaps(records).first()
+    assert (gaps["first_year"], gaps["first_month"], gaps["last_year"], gaps["last_month"]) == (1928, 12, 1930, 10)
+    assert (gaps["n_months_expected"], gaps["n_months_present"], gaps["n_months_missing"]) == (23, 7, 16)
+    jan = {r["year"]: r for r in climate.station_month_anomalies(records).where("month = 1").collect()}
+    assert jan[1929]["tmax_c_norm"] == 6.0 and jan[1929]["tmax_c_anomaly"] == -2.0
+    assert jan[1930]["rain_mm_anomaly"] == 35.0
