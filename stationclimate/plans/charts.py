@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,8 +50,8 @@ def long_form(series: dict[str, DataFrame]) -> DataFrame:
 
 
 def write_chart_series(records: DataFrame, out_root: str) -> dict[str, str]:
-    """Compute the series once from checkpointed records and write each as Parquet."""
-    stored = records.checkpoint()
+    """Compute the records once (persisted) and write each series as Parquet."""
+    stored = records.persist(StorageLevel.MEMORY_AND_DISK)
     paths = {}
     for name, df in chart_series(stored).items():
         path = f"{out_root.rstrip('/')}/{name}"

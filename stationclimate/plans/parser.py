@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from stationclimate.operators import current, parsing
@@ -35,10 +36,10 @@ def parse_station_files(lines: DataFrame, out_root: str) -> ParseOutput:
 
     ``records`` has one row per distinct (source, line_no) that is a data line
     with at least five cells; repeated months within a file are all kept. The
-    records are checkpointed once and every output is written from that copy.
+    records are persisted once and every output is written from that copy.
     """
     records = parsing.parsed_records(lines, distinct=True).select(*parsing.DECODED_COLUMNS, "fetched_at")
-    records = records.checkpoint()
+    records = records.persist(StorageLevel.MEMORY_AND_DISK)
     if records.isEmpty():
         raise NothingParsed("no monthly record parsed from any station file; nothing written")
     root = out_root.rstrip("/")

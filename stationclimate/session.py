@@ -35,3 +35,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/stationclimate/{job}-{uuid.uuid4().hex}"
+
+
+# Settings for runs over many executors. Adaptive execution re-plans at every
+# shuffle: it coalesces small partitions, splits skewed join partitions, and
+# turns a join into a broadcast when a side measures small. Shuffle
+# partitions aim at about 128 MB each; file splits at 256 MB.
+LARGE_RUN_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_large_run_conf(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
+    """Set the runtime SQL settings above on a session (values given win)."""
+    for key, value in {**LARGE_RUN_CONF, **(overrides or {})}.items():
+        spark.conf.set(key, value)
