@@ -21,6 +21,7 @@ A fetched file is expected to arrive whole: all its lines in one run.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,7 +90,10 @@ class IncrementalStationLoad:
         lines = lines.select(*STATION_TEXT.fieldNames())
         n = self.committed_version()
         done = self.processed(n)
-        new_files = fetches(lines).join(done.select("source"), "source", "left_anti").checkpoint()
+        new_files = (
+            fetches(lines).join(done.select("source"), "source", "left_anti")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         if new_files.isEmpty():
             return n
         batch_lines = lines.join(new_files.select("source"), "source", "left_semi")
@@ -102,6 +106,7 @@ class IncrementalStationLoad:
         done.unionByName(new_files.select("source", "fetched_at")).write.mode("overwrite").parquet(
             f"{target}/processed")
         self._commit(target)
+        new_files.unpersist()
         return n + 1
 
     def _commit(self, target: str) -> None:

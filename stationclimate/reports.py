@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +41,15 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
-    """Current monthly records of every fetched station file."""
-    return current.current_monthly_records(_lines(spark, root))
+    """Current monthly records of every fetched station file.
+
+    When the lines are small enough to be kept in memory, the records
+    derived from them are kept too, so the reports of one session share one
+    parse; larger inputs are parsed by each report's own plan.
+    """
+    lines = _lines(spark, root)
+    recs = current.current_monthly_records(lines)
+    return recs.persist(StorageLevel.MEMORY_AND_DISK) if lines.is_cached else recs
 
 
 def _registry(spark: SparkSession, root: str) -> DataFrame:

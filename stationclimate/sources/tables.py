@@ -50,7 +50,9 @@ def spread_small_input(spark: SparkSession, df: DataFrame, path: str) -> DataFra
     and persisted: the line filters then run on every core, and further
     queries over the same folder in the session read the copy in memory
     (Spark's cache matches it by plan; lost blocks are recomputed). Larger
-    inputs already have a split per task and are read as they are.
+    inputs already have a split per task and are read as they are. After
+    changing the files of a small input within a session, clear the cache
+    (``spark.catalog.clearCache()``) so the new content is read.
     """
     split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes")).rstrip("b"))
     if input_bytes(spark, path) <= SMALL_INPUT_SPLITS * split:
