@@ -9,6 +9,7 @@ operators, name the output columns.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -31,6 +32,8 @@ from stationclimate.session import run_folder
 from stationclimate.sources import tables as tables_source
 from stationclimate.sources.tables import read_table
 
+_log = logging.getLogger("stationclimate")
+
 # Default parameters of the parameterised reports.
 RAINFALL_TREND_YEAR = 1990
 LOOKUP_HINT = ""
@@ -335,7 +338,7 @@ def load_station_tables(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh of the four tables from current records; returns them joined back."""
     out = run_folder(spark, "station-tables")
     joined, report = loader.load_station_tables(spark, records(spark, root), _registry(spark, root), out)
-    print(report)
+    _log.info("station tables written to %s\n%s", out, report)
     return joined
 
 
