@@ -34,8 +34,14 @@ def measured_bytes(df: DataFrame) -> int:
 
 def checked_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """The table stored once, marked for broadcast when its measured size is under ``limit``."""
+    stored, small = measure_small(df, limit)
+    return F.broadcast(stored) if small else stored
+
+
+def measure_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> tuple[DataFrame, bool]:
+    """The table stored once, and whether its measured size is under ``limit``."""
     stored = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(stored) if measured_bytes(stored) <= limit else stored
+    return stored, measured_bytes(stored) <= limit
 
 
 def semi_join_checked(big: DataFrame, small: DataFrame, keys: str | list[str],

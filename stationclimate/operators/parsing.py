@@ -21,24 +21,58 @@ from stationclimate.functions.cells import (
     station_of,
     strip_trailing_cr,
 )
+from stationclimate.operators.joins import measure_small
 from stationclimate.schema import MEASURES, RAW_CELLS, VALUE_COLUMNS
 
 # A data line needs this many tokens after the month.
 _MIN_CELLS = 5
 
 
+def repeated_sources(lines: DataFrame) -> DataFrame:
+    """Sources with more rows than lines: files delivered more than once.
+
+    Line numbers run 1, 2, ... within a file, so a file holds repeated rows
+    exactly when it has more rows than its greatest line number. One hash
+    aggregate per source, reduced to a row per file before the shuffle.
+    """
+    return (
+        lines.groupBy("source")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.max("line_no").alias("_lines"))
+        .where(F.col("_rows") > F.col("_lines"))
+        .select("source")
+    )
+
+
+def drop_copies(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """``rows`` (derived row by row from ``lines``) with the copies of repeated files removed.
+
+    Copies are identical rows, so a distinct removes them, but a distinct
+    over everything shuffles every line. Only files delivered more than once
+    have copies: when the list of such files is small enough to broadcast,
+    rows of the other files pass straight through and only the repeated
+    files' rows are shuffled; otherwise everything goes through one distinct.
+    Lines already held in memory (a small input) take the one distinct,
+    which is then a small shuffle.
+    """
+    if lines.is_cached:
+        return rows.distinct()
+    repeated, small = measure_small(repeated_sources(lines))
+    if not small:
+        return rows.distinct()
+    side = F.broadcast(repeated)
+    once = rows.join(side, "source", "left_anti")
+    twice = rows.join(side, "source", "left_semi").distinct()
+    return once.unionByName(twice)
+
+
 def scan_station_text(lines: DataFrame) -> DataFrame:
     """Fetched lines, one row per distinct (source, line_no), trailing CR removed.
 
     A file delivered twice repeats every (source, line_no); the copies are
-    identical rows, so a plain distinct keeps one of each. It is a hash
-    aggregate on the whole row, shuffled by all its columns, which never
-    concentrates a file in one task.
+    identical rows and one of each is kept (see drop_copies).
     """
-    return (
-        lines.select("source", "fetched_at", "line_no", strip_trailing_cr(F.col("line")).alias("line"))
-        .distinct()
-    )
+    rows = lines.select("source", "fetched_at", "line_no", strip_trailing_cr(F.col("line")).alias("line"))
+    return drop_copies(rows, lines)
 
 
 def _split_line(line: F.Column) -> tuple[F.Column, F.Column, F.Column]:
@@ -78,7 +112,7 @@ def parse_station_rows(lines: DataFrame, distinct: bool = False) -> DataFrame:
     )
     if distinct:
         # Copies of a line are identical rows, so they parse to identical rows.
-        rows = rows.distinct()
+        rows = drop_copies(rows, lines)
     return rows
 
 
@@ -118,7 +152,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     blanks or tabs. ``short_line``: fewer than five tokens after the month
     once 'Provisional' is removed. ``bad_cell``: one of the first five tokens
     decodes to NULL although it is not exactly '---'. One row per distinct
-    (source, line_no) of the given lines.
+    (source, line_no) of the given lines, which are meant to be the latest
+    fetches' (see current.latest_fetch_lines).
 
     The five cells are checked by one higher-order function over the token
     array, so the line is split once even where the check is evaluated.
@@ -132,12 +167,13 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
     bad = F.array_contains(F.transform(F.slice(tokens, 3, _MIN_CELLS), unreadable), True)
     reason = F.when(~replaced.rlike(FIVE_CELLS), "short_line").when(bad, "bad_cell")
-    return (
+    flagged = (
         lines.where(clean.rlike(DATA_LINE))
         .select("source", "line_no", clean.alias("line"), reason.alias("reason"))
         .where(F.col("reason").isNotNull())
-        .distinct()
     )
+    # Only the latest fetches' lines come here, so one distinct is small.
+    return flagged.distinct()
 
 
 def parse_summary(records: DataFrame) -> DataFrame:

@@ -53,3 +53,14 @@ def test_rejected_lines(spark):
     got = sorted((r["line_no"], r["reason"]) for r in parsing.rejected_lines(lines).collect())
     assert got == [(2, "short_line"), (3, "bad_cell"), (4, "bad_cell")]
     assert current.station_freshness(lines).first()["closed"] is True
+
+
+def test_copies_dropped_on_both_paths(spark):
+    lines = _lines(spark, copies=2)
+    want = {(r["source"], r["line_no"]) for r in lines.collect()}
+    for frame in (lines, lines.persist()):
+        scanned = parsing.scan_station_text(frame).collect()
+        assert len(scanned) == len(want) and {(r["source"], r["line_no"]) for r in scanned} == want
+        rows = parsing.parse_station_rows(frame, distinct=True).collect()
+        assert len(rows) == len({(r["source"], r["line_no"]) for r in rows}) == 9
+    assert [r["source"] for r in parsing.repeated_sources(lines).collect()] == ["raw/2025/01/01/000000/made.txt"]
