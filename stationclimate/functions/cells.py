@@ -34,9 +34,6 @@ NUMBER_CHARS = "0123456789eE.+-"
 # The marker of a month whose values may still be revised.
 PROVISIONAL = "Provisional"
 
-# Runs of characters between blanks and tabs.
-TOKEN = r"[^ \t]+"
-
 # The cell text of a missing reading.
 MISSING = "---"
 
