@@ -151,3 +151,26 @@ def test_sql_suite_matches_dataframe_analysis(spark, scratch):
     # Registered stations only: a.txt's three months and b.txt's one.
     assert decades == [(2000, 6.5, 3.0, 11.7)]
     assert sql_suite.stacked(results).count() == sum(df.count() for df in results.values())
+
+
+def test_chart_series_job(spark, scratch):
+    from stationclimate.plans import charts
+
+    recs = current.current_monthly_records(_lines(spark))
+    paths = charts.write_chart_series(recs, scratch)
+    assert set(paths) == set(charts.SERIES)
+    profile = spark.read.parquet(paths["monthly_rainfall_profile"]).collect()
+    assert sorted((r["station"], r["month"], r["month_name"]) for r in profile)[:2] == [
+        ("a.txt", 1, "Jan"), ("a.txt", 2, "Feb")]
+    long = charts.long_form(charts.chart_series(recs))
+    assert long.columns == charts.LONG_COLUMNS
+    assert {r["series"] for r in long.collect()} == {"monthly_rainfall_profile", "decade_tmax_bands"}
+
+
+def test_open_archive_tables(spark, sf001):
+    from stationclimate import reports
+
+    got = {r["table_name"]: (r["stored_as"], r["n_rows"]) for r in reports.open_station_tables(spark, sf001).collect()}
+    assert set(got) == {"locations", "date_time", "weather_metrics", "observations"}
+    assert got["weather_metrics"][0] == "legacy_metrics"
+    assert spark.sql("SELECT COUNT(*) FROM observations").first()[0] == got["observations"][1]
