@@ -5,7 +5,9 @@ written together:
 
 * ``records``: the current records, one row per (station, year, month),
   each station's rows coming from the one fetch that is its latest so far;
-* ``processed``: every fetched file (source, fetched_at) merged so far.
+* ``processed``: the fetched files (source, fetched_at) that run merged; the
+  files merged so far are the union over all committed versions, so the
+  ledger is appended to, never rewritten.
 
 A version counts only once its ``_COMMITTED`` marker exists, and the marker
 is written last. A run reads the newest committed version, takes the files
@@ -52,19 +54,24 @@ class IncrementalStationLoad:
     def _version_path(self, n: int) -> str:
         return f"{self.store}/v{n:08d}"
 
-    def committed_version(self) -> int:
-        """The newest version with a commit marker; 0 when nothing was loaded yet."""
+    def committed_versions(self) -> list[int]:
+        """Every version with a commit marker, in order."""
         root, fs = _fs(self.spark, self.store)
         if not fs.exists(root):
-            return 0
-        best = 0
+            return []
+        found = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
             if name.startswith("v") and name[1:].isdigit():
                 n = int(name[1:])
-                if n > best and path_exists(self.spark, f"{self._version_path(n)}/{_MARKER}"):
-                    best = n
-        return best
+                if path_exists(self.spark, f"{self._version_path(n)}/{_MARKER}"):
+                    found.append(n)
+        return sorted(found)
+
+    def committed_version(self) -> int:
+        """The newest version with a commit marker; 0 when nothing was loaded yet."""
+        versions = self.committed_versions()
+        return versions[-1] if versions else 0
 
     def records(self, version: int | None = None) -> DataFrame:
         """The stored current records of a version (the newest committed by default)."""
@@ -76,10 +83,10 @@ class IncrementalStationLoad:
     def processed(self, version: int | None = None) -> DataFrame:
         """The files merged up to a version: source, fetched_at."""
         n = self.committed_version() if version is None else version
-        if n == 0:
+        paths = [f"{self._version_path(v)}/processed" for v in self.committed_versions() if v <= n]
+        if not paths:
             return self.spark.createDataFrame([], "source string, fetched_at timestamp")
-        return self.spark.read.schema("source string, fetched_at timestamp").parquet(
-            f"{self._version_path(n)}/processed")
+        return self.spark.read.schema("source string, fetched_at timestamp").parquet(*paths)
 
     def run(self, lines: DataFrame) -> int:
         """Merge the files of ``lines`` not yet processed; return the committed version.
@@ -103,8 +110,7 @@ class IncrementalStationLoad:
 
         target = self._version_path(n + 1)
         merged.write.mode("overwrite").parquet(f"{target}/records")
-        done.unionByName(new_files.select("source", "fetched_at")).write.mode("overwrite").parquet(
-            f"{target}/processed")
+        new_files.select("source", "fetched_at").write.mode("overwrite").parquet(f"{target}/processed")
         self._commit(target)
         new_files.unpersist()
         return n + 1
