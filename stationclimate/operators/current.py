@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stationclimate.functions.cells import station_of
 from stationclimate.operators.joins import semi_join_checked
-from stationclimate.operators.parsing import DECODED_LINES_SQL, parsed_records
+from stationclimate.operators.parsing import DECODED_LINES_SQL, PARSED_LINES_SQL, parsed_records, provisional_lines
 from stationclimate.schema import VALUE_COLUMNS
 
 RECORD_COLUMNS = ["station", "year", "month", "source", "fetched_at", *VALUE_COLUMNS]
@@ -85,6 +85,23 @@ def current_monthly_records(lines: DataFrame, parse_from: DataFrame | None = Non
     )
 
 
+def provisional_months(lines: DataFrame) -> DataFrame:
+    """Current months whose winning line in the latest fetch is marked Provisional.
+
+    These are the months later fetches are expected to revise. A month
+    counts when the line that gives its current record (the greatest
+    line_no among its lines in the station's latest fetch) contains the
+    Provisional marker; the lines are the data lines current records use.
+    """
+    flagged = provisional_lines(latest_fetch_lines(lines))
+    return (
+        flagged.groupBy("source", "year", "month")
+        .agg(F.max("fetched_at").alias("fetched_at"), F.max_by("provisional", "line_no").alias("provisional"))
+        .where("provisional")
+        .select(station_of(F.col("source")).alias("station"), "year", "month", "source", "fetched_at")
+    )
+
+
 def repeated_deliveries(lines: DataFrame) -> DataFrame:
     """Fetched files whose lines appear more than once.
 
@@ -234,3 +251,18 @@ WITH f AS (
 SELECT f.station, n_fetches, last_fetched_at, last_year, last_month, COALESCE(closed, false) AS closed
 FROM f LEFT JOIN r USING (station) LEFT JOIN c USING (station)
 """
+
+PROVISIONAL_MONTHS_SQL = (
+    r"""
+WITH d AS (
+  SELECT source, fetched_at, line_no, year, month, contains(line, 'Provisional') AS provisional
+  FROM (@PARSED) p JOIN (SELECT DISTINCT source, line_no, regexp_replace(line, '\r\z', '') AS line FROM station_text)
+       USING (source, line_no)
+  WHERE source IN (@LATEST)
+), w AS (
+  SELECT *, row_number() OVER (PARTITION BY source, year, month ORDER BY line_no DESC) AS rn FROM d
+)
+SELECT regexp_extract(source, '[^/]*\z') AS station, year, month, source, fetched_at
+FROM w WHERE rn = 1 AND provisional
+""".replace("@PARSED", PARSED_LINES_SQL).replace("@LATEST", LATEST_FETCH_SQL)
+)

@@ -116,6 +116,26 @@ def parse_station_rows(lines: DataFrame, distinct: bool = False) -> DataFrame:
     return rows
 
 
+def provisional_lines(lines: DataFrame) -> DataFrame:
+    """The data lines (as parse_station_rows keeps them) with a Provisional flag.
+
+    Columns: source, fetched_at, line_no, year, month, provisional. The
+    marker sits after the month, so a line carries it exactly when removing
+    it changes the line.
+    """
+    clean, replaced, tokens = _split_line(F.col("line"))
+    return (
+        lines.where(clean.rlike(DATA_LINE) & replaced.rlike(FIVE_CELLS))
+        .select("source", "fetched_at", "line_no", tokens.alias("_tokens"), (clean != replaced).alias("provisional"))
+        .select(
+            "source", "fetched_at", "line_no",
+            F.get(F.col("_tokens"), 0).cast("int").alias("year"),
+            F.get(F.col("_tokens"), 1).cast("int").alias("month"),
+            "provisional",
+        )
+    )
+
+
 def decode_measures(rows: DataFrame) -> DataFrame:
     """Decode the five raw cells into measures with estimated flags and name the station.
 

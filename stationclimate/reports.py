@@ -108,6 +108,10 @@ def month_revisions(spark: SparkSession, root: str) -> DataFrame:
     return current.month_revisions(parsing.parsed_records(_lines(spark, root)))
 
 
+def provisional_months(spark: SparkSession, root: str) -> DataFrame:
+    return current.provisional_months(_lines(spark, root))
+
+
 def station_freshness(spark: SparkSession, root: str) -> DataFrame:
     return current.station_freshness(_lines(spark, root))
 

@@ -66,6 +66,7 @@ CASES = {
     "nan_to_null": (reports.nan_to_null, csv_cells.NAN_TO_NULL_SQL),
     "station_month_anomalies": (reports.station_month_anomalies, climate.STATION_MONTH_ANOMALIES_SQL),
     "station_record_gaps": (reports.station_record_gaps, climate.STATION_RECORD_GAPS_SQL),
+    "provisional_months": (reports.provisional_months, current.PROVISIONAL_MONTHS_SQL),
 }
 
 

@@ -114,3 +114,8 @@ def test_record_gaps_and_anomalies(records):
     jan = {r["year"]: r for r in climate.station_month_anomalies(records).where("month = 1").collect()}
     assert jan[1929]["tmax_c_norm"] == 6.0 and jan[1929]["tmax_c_anomaly"] == -2.0
     assert jan[1930]["rain_mm_anomaly"] == 35.0
+
+
+def test_provisional_months(spark):
+    got = [(r["year"], r["month"]) for r in current.provisional_months(station_lines(spark)).collect()]
+    assert got == [(1930, 7)]
