@@ -102,6 +102,55 @@ def provisional_months(lines: DataFrame) -> DataFrame:
     )
 
 
+# The location line of a station file header: "Location: ..., Lat 51.761 Lon -1.262, 63 metres amsl".
+LOCATION_LINE = r"^Location:.*Lat[ \t]+([+-]?[0-9.]+)[ \t]+Lon[ \t]+([+-]?[0-9.]+),[ \t]*([+-]?[0-9.]+)[ \t]+metres"
+
+# Coordinates closer than this, in degrees, agree; elevations within 0.5 m.
+COORD_TOLERANCE = 0.0005
+ELEVATION_TOLERANCE = 0.5
+
+
+def registry_header_check(lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each registered station's latest-fetch header against its registry row.
+
+    The header name is the first line with blanks, tabs and CR trimmed; the
+    coordinates and elevation come from the first 'Location:' line. One row
+    per station file with both a fetch and a registry row: the header and
+    registry values, and whether the names agree once trimmed (case and
+    letters matter) and whether latitude, longitude and elevation agree
+    (NULL on either side never agrees).
+    """
+    text = F.btrim(F.col("line"), F.lit(" \t\r"))
+    is_location = text.rlike(LOCATION_LINE)
+    header = (
+        latest_fetch_lines(lines)
+        .groupBy("source")
+        .agg(
+            F.max(F.when(F.col("line_no") == 1, text)).alias("header_name"),
+            F.min(F.when(is_location, F.struct("line_no", text.alias("t")))).alias("_loc"),
+        )
+        .select(
+            station_of(F.col("source")).alias("station"), "header_name",
+            *[F.regexp_extract("_loc.t", LOCATION_LINE, i).try_cast("double").alias(name)
+              for i, name in enumerate(["header_latitude", "header_longitude", "header_elevation_m"], start=1)],
+        )
+    )
+
+    def near(a: str, b: str, tol: float) -> F.Column:
+        return F.coalesce(F.abs(F.col(a) - F.col(b)) <= tol, F.lit(False))
+
+    reg = registry.select(F.col("file_name").alias("station"), F.col("name").alias("registry_name"),
+                          "latitude", "longitude", "elevation_m")
+    return header.join(reg, "station").select(
+        "station", "header_name", "registry_name",
+        "header_latitude", "latitude", "header_longitude", "longitude", "header_elevation_m", "elevation_m",
+        F.coalesce(F.col("header_name") == F.btrim(F.col("registry_name"), F.lit(" \t")), F.lit(False)).alias("name_matches"),
+        (near("header_latitude", "latitude", COORD_TOLERANCE)
+         & near("header_longitude", "longitude", COORD_TOLERANCE)
+         & near("header_elevation_m", "elevation_m", ELEVATION_TOLERANCE)).alias("location_matches"),
+    )
+
+
 def repeated_deliveries(lines: DataFrame) -> DataFrame:
     """Fetched files whose lines appear more than once.
 
@@ -266,3 +315,30 @@ SELECT regexp_extract(source, '[^/]*\z') AS station, year, month, source, fetche
 FROM w WHERE rn = 1 AND provisional
 """.replace("@PARSED", PARSED_LINES_SQL).replace("@LATEST", LATEST_FETCH_SQL)
 )
+
+REGISTRY_HEADER_CHECK_SQL = (
+    r"""
+WITH t AS (
+  SELECT source, line_no, regexp_replace(regexp_replace(line, '^[ \t\r]+', ''), '[ \t\r]+\z', '') AS text
+  FROM station_text WHERE source IN (@LATEST)
+), h AS (
+  SELECT source,
+    MAX(CASE WHEN line_no = 1 THEN text END) AS header_name,
+    arg_min(CASE WHEN regexp_matches(text, '@LOC') THEN text END, CASE WHEN regexp_matches(text, '@LOC') THEN line_no END) AS loc
+  FROM t GROUP BY source
+), hs AS (
+  SELECT regexp_extract(source, '[^/]*\z') AS station, header_name,
+    TRY_CAST(regexp_extract(loc, '@LOC', 1) AS DOUBLE) AS header_latitude,
+    TRY_CAST(regexp_extract(loc, '@LOC', 2) AS DOUBLE) AS header_longitude,
+    TRY_CAST(regexp_extract(loc, '@LOC', 3) AS DOUBLE) AS header_elevation_m
+  FROM h
+)
+SELECT hs.station, header_name, r.name AS registry_name, header_latitude, r.latitude, header_longitude, r.longitude,
+  header_elevation_m, r.elevation_m,
+  COALESCE(header_name = regexp_replace(regexp_replace(r.name, '^[ \t]+', ''), '[ \t]+\z', ''), false) AS name_matches,
+  COALESCE(abs(header_latitude - r.latitude) <= 0.0005, false)
+    AND COALESCE(abs(header_longitude - r.longitude) <= 0.0005, false)
+    AND COALESCE(abs(header_elevation_m - r.elevation_m) <= 0.5, false) AS location_matches
+FROM hs JOIN station_registry r ON r.file_name = hs.station
+""".replace("@LATEST", LATEST_FETCH_SQL).replace("@LOC", LOCATION_LINE)
+)

@@ -112,6 +112,10 @@ def provisional_months(spark: SparkSession, root: str) -> DataFrame:
     return current.provisional_months(_lines(spark, root))
 
 
+def registry_header_check(spark: SparkSession, root: str) -> DataFrame:
+    return current.registry_header_check(_lines(spark, root), _registry(spark, root))
+
+
 def station_freshness(spark: SparkSession, root: str) -> DataFrame:
     return current.station_freshness(_lines(spark, root))
 

@@ -67,6 +67,7 @@ CASES = {
     "station_month_anomalies": (reports.station_month_anomalies, climate.STATION_MONTH_ANOMALIES_SQL),
     "station_record_gaps": (reports.station_record_gaps, climate.STATION_RECORD_GAPS_SQL),
     "provisional_months": (reports.provisional_months, current.PROVISIONAL_MONTHS_SQL),
+    "registry_header_check": (reports.registry_header_check, current.REGISTRY_HEADER_CHECK_SQL),
 }
 
 

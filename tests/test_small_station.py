@@ -119,3 +119,18 @@ def test_record_gaps_and_anomalies(records):
 def test_provisional_months(spark):
     got = [(r["year"], r["month"]) for r in current.provisional_months(station_lines(spark)).collect()]
     assert got == [(1930, 7)]
+
+
+def test_registry_header_check(spark):
+    from stationclimate.schema import STATION_REGISTRY
+
+    # Made-up registry rows: one with padded blanks, one with a changed letter and a moved site.
+    registry = spark.createDataFrame([("testvilledata.txt", " Testville ", 50.0, -1.0, 10.0),
+                                      ("otherdata.txt", "Other", 0.0, 0.0, 0.0)], STATION_REGISTRY)
+    row = current.registry_header_check(station_lines(spark), registry).first()
+    assert (row["header_name"], row["header_latitude"], row["header_longitude"], row["header_elevation_m"]) == (
+        "Testville", 50.0, -1.0, 10.0)
+    assert row["name_matches"] and row["location_matches"]
+    moved = spark.createDataFrame([("testvilledata.txt", "Testvílle", 50.1, -1.0, 10.0)], STATION_REGISTRY)
+    row = current.registry_header_check(station_lines(spark), moved).first()
+    assert not row["name_matches"] and not row["location_matches"]
