@@ -25,6 +25,7 @@ from stationclimate.operators import (
     integrity,
     normalise,
     parsing,
+    revisions,
 )
 from stationclimate.plans import charts, export, loader, sql_suite
 from stationclimate.schema import LEGACY_NAMES
@@ -116,6 +117,10 @@ def registry_header_check(spark: SparkSession, root: str) -> DataFrame:
     return current.registry_header_check(_lines(spark, root), _registry(spark, root))
 
 
+def revision_summary_by_fetch(spark: SparkSession, root: str) -> DataFrame:
+    return revisions.revision_summary_by_fetch(_lines(spark, root))
+
+
 def station_freshness(spark: SparkSession, root: str) -> DataFrame:
     return current.station_freshness(_lines(spark, root))
 

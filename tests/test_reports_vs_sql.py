@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same
 from stationclimate import reports
-from stationclimate.operators import archive, climate, csv_cells, current, extremes, integrity, parsing
+from stationclimate.operators import archive, climate, csv_cells, current, extremes, integrity, parsing, revisions
 
 CASES = {
     "derive_season": (reports.derive_season, climate.DERIVE_SEASON_SQL),
@@ -68,6 +68,7 @@ CASES = {
     "station_record_gaps": (reports.station_record_gaps, climate.STATION_RECORD_GAPS_SQL),
     "provisional_months": (reports.provisional_months, current.PROVISIONAL_MONTHS_SQL),
     "registry_header_check": (reports.registry_header_check, current.REGISTRY_HEADER_CHECK_SQL),
+    "revision_summary_by_fetch": (reports.revision_summary_by_fetch, revisions.REVISION_SUMMARY_BY_FETCH_SQL),
 }
 
 

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from compare import assert_same
 from stationclimate.operators import climate, current, parsing
 from stationclimate.schema import STATION_TEXT
@@ -51,3 +53,28 @@ def test_hot_station(spark, scratch):
     plan = recs._jdf.queryExecution().executedPlan().toString()
     # No aggregate or window over raw lines is keyed by station alone.
     assert "Window" not in plan
+
+
+def test_previous_fetch_across_partitions(spark, scratch):
+    from stationclimate.operators.revisions import previous_fetches
+
+    lines = _network(spark, scratch)
+    # Seven range partitions, kept apart, so the busy station spans several.
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        prev = previous_fetches(lines)
+        got = {r["source"]: r["previous_source"] for r in prev.collect()}
+        parts = {r["p"] for r in prev.select(F.spark_partition_id().alias("p")).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(parts) > 1
+    files = sorted({(r["source"].rsplit("/", 1)[1], r["fetched_at"], r["source"])
+                    for r in lines.select("source", "fetched_at").distinct().collect()})
+    want, last = {}, {}
+    for station, _, source in files:
+        want[source] = last.get(station)
+        last[station] = source
+    assert got == want
