@@ -82,5 +82,5 @@ def parse_number(text: Column) -> Column:
 
 
 def parse_flag(text: Column) -> Column:
-    """A free-form estimated flag: true for 'true' or '1' in any case."""
-    return F.coalesce(F.lower(F.trim(text)).isin("true", "1"), F.lit(False))
+    """A free-form estimated flag: true for exactly 'true' or '1', in any case."""
+    return F.coalesce(F.lower(text).isin("true", "1"), F.lit(False))

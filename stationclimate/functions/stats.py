@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Readings carry at most six decimals and stay below 10^12.
-EXACT = "decimal(18,6)"
+# Readings carry at most six decimals and stay below 10^20.
+EXACT = "decimal(26,6)"
 
 
 def exact(c: Column | str) -> Column:

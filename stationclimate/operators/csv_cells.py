@@ -87,7 +87,7 @@ def _num_sql(c: str) -> str:
 
 
 def _flag_sql(c: str) -> str:
-    return f"COALESCE(lower(trim({c})) IN ('true', '1'), false)"
+    return f"COALESCE(lower({c}) IN ('true', '1'), false)"
 
 
 _LINES_SQL = ("(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY csv_file, line_no) AS rn "

@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 
 from stationclimate.functions.cells import station_of
 from stationclimate.operators.joins import semi_join_checked
-from stationclimate.operators.parsing import DECODED_LINES_SQL, PARSED_LINES_SQL, parsed_records, provisional_lines
+from stationclimate.operators.parsing import (
+    DECODED_LINES_SQL,
+    PARSED_LINES_SQL,
+    parsed_records,
+    provisional_lines,
+    repeated_sources,
+)
 from stationclimate.schema import VALUE_COLUMNS
 
 RECORD_COLUMNS = ["station", "year", "month", "source", "fetched_at", *VALUE_COLUMNS]
@@ -70,8 +76,8 @@ def current_monthly_records(lines: DataFrame, parse_from: DataFrame | None = Non
     ``parse_from`` is the same lines laid out for parsing (for example spread
     over more tasks); the latest fetches are found from ``lines`` itself.
     """
-    decoded = parsed_records(lines if parse_from is None else parse_from)
-    chosen = semi_join_checked(decoded, latest_fetches(lines).select("source"), "source")
+    latest = latest_fetches(lines).select("source")
+    chosen = parsed_records(semi_join_checked(lines if parse_from is None else parse_from, latest, "source"))
     # Grouping by source keeps the join's partitioning on source. Each column
     # is its own max_by over line_no: primitive buffers keep the aggregate
     # hash-based, and a report that reads few measures decodes only those.
@@ -102,7 +108,7 @@ def provisional_months(lines: DataFrame) -> DataFrame:
     )
 
 
-# The location line of a station file header: "Location: ..., Lat 51.761 Lon -1.262, 63 metres amsl".
+# The location line of a station file header: "Location: ..., Lat 12.345 Lon 6.789, 100 metres amsl".
 LOCATION_LINE = r"^Location:.*Lat[ \t]+([+-]?[0-9.]+)[ \t]+Lon[ \t]+([+-]?[0-9.]+),[ \t]*([+-]?[0-9.]+)[ \t]+metres"
 
 # Coordinates closer than this, in degrees, agree; elevations within 0.5 m.
@@ -154,23 +160,14 @@ def registry_header_check(lines: DataFrame, registry: DataFrame) -> DataFrame:
 def repeated_deliveries(lines: DataFrame) -> DataFrame:
     """Fetched files whose lines appear more than once.
 
-    n_copies counts the copies of line 1; n_lines the distinct line numbers.
-    Line numbers run 1, 2, ... within a file, so the distinct count is the
-    greatest line number, and a file has repeated lines exactly when it has
-    more lines than that. Everything is one hash aggregate per source, which
-    each input partition reduces to a row per file before the shuffle.
+    n_copies counts the copies of the first line; n_lines the distinct line
+    numbers. Files delivered once are dropped first, so only the lines of the
+    others are counted number by number.
     """
-    return (
-        lines.groupBy("source")
-        .agg(
-            F.max("fetched_at").alias("fetched_at"),
-            F.count_if(F.col("line_no") == 1).alias("n_copies"),
-            F.max("line_no").cast("long").alias("n_lines"),
-            F.count(F.lit(1)).alias("_rows"),
-        )
-        .where(F.col("_rows") > F.col("n_lines"))
-        .drop("_rows")
-    )
+    repeated = semi_join_checked(lines.select("source", "fetched_at", "line_no"), repeated_sources(lines), "source")
+    per_line = repeated.groupBy("source", "line_no").agg(F.max("fetched_at").alias("at"), F.count("*").alias("n"))
+    return per_line.groupBy("source").agg(
+        F.max("at").alias("fetched_at"), F.min_by("n", "line_no").alias("n_copies"), F.count("*").alias("n_lines"))
 
 
 def unregistered_station_files(lines: DataFrame, registry: DataFrame) -> DataFrame:

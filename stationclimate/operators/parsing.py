@@ -21,7 +21,7 @@ from stationclimate.functions.cells import (
     station_of,
     strip_trailing_cr,
 )
-from stationclimate.operators.joins import measure_small
+from stationclimate.operators.joins import measure_small, semi_join_checked
 from stationclimate.schema import MEASURES, RAW_CELLS, VALUE_COLUMNS
 
 # A data line needs this many tokens after the month.
@@ -29,18 +29,14 @@ _MIN_CELLS = 5
 
 
 def repeated_sources(lines: DataFrame) -> DataFrame:
-    """Sources with more rows than lines: files delivered more than once.
+    """Sources delivered more than once: their first line stands in more than one row.
 
-    Line numbers run 1, 2, ... within a file, so a file holds repeated rows
-    exactly when it has more rows than its greatest line number. One hash
-    aggregate per source, reduced to a row per file before the shuffle.
+    Reads only sources and line numbers. The first line numbers are one row
+    per file, and only the lines that carry them are counted.
     """
-    return (
-        lines.groupBy("source")
-        .agg(F.count(F.lit(1)).alias("_rows"), F.max("line_no").alias("_lines"))
-        .where(F.col("_rows") > F.col("_lines"))
-        .select("source")
-    )
+    first = lines.groupBy("source").agg(F.min("line_no").alias("line_no"))
+    copies = semi_join_checked(lines.select("source", "line_no"), first, ["source", "line_no"])
+    return copies.groupBy("source").count().where("count > 1").select("source")
 
 
 def drop_copies(rows: DataFrame, lines: DataFrame) -> DataFrame:
@@ -51,11 +47,7 @@ def drop_copies(rows: DataFrame, lines: DataFrame) -> DataFrame:
     have copies: when the list of such files is small enough to broadcast,
     rows of the other files pass straight through and only the repeated
     files' rows are shuffled; otherwise everything goes through one distinct.
-    Lines already held in memory (a small input) take the one distinct,
-    which is then a small shuffle.
     """
-    if lines.is_cached:
-        return rows.distinct()
     repeated, small = measure_small(repeated_sources(lines))
     if not small:
         return rows.distinct()

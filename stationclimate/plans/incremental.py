@@ -27,7 +27,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationclimate.operators.current import RECORD_COLUMNS, current_monthly_records, fetches
+from stationclimate.functions.cells import station_of
+from stationclimate.operators.current import RECORD_COLUMNS, current_monthly_records, fetches, latest_of
 from stationclimate.schema import RECORD_VALUES, STATION_TEXT
 from stationclimate.sources.tables import path_exists
 
@@ -106,7 +107,8 @@ class IncrementalStationLoad:
         batch_lines = lines.join(new_files.select("source"), "source", "left_semi")
         incoming = current_monthly_records(batch_lines)
         stored = self.records(n)
-        merged = merge_latest(stored, incoming)
+        known = done.select("source", station_of(F.col("source")).alias("station"), "fetched_at")
+        merged = merge_latest(stored, incoming, known.unionByName(new_files))
 
         target = self._version_path(n + 1)
         merged.write.mode("overwrite").parquet(f"{target}/records")
@@ -120,17 +122,12 @@ class IncrementalStationLoad:
         fs.create(path, True).close()
 
 
-def merge_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per station, the rows of whichever side holds the greater (fetched_at, source).
+def merge_latest(stored: DataFrame, incoming: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of both sides that come from their station's latest fetch.
 
-    Both sides hold one fetch per station. The winner per station is a small
-    aggregate (one row per station); rows are kept by a semi join on
-    (station, source), so a station's rows are never gathered in one place.
+    ``files`` lists every fetch merged so far and the new ones, so a latest
+    fetch without a single data line still replaces the station's rows.
     """
     both = stored.select(*RECORD_COLUMNS).unionByName(incoming.select(*RECORD_COLUMNS))
-    winners = (
-        both.groupBy("station")
-        .agg(F.max(F.struct("fetched_at", "source")).alias("w"))
-        .select("station", F.col("w.source").alias("source"))
-    )
-    return both.join(winners, ["station", "source"], "left_semi")
+    winners = latest_of(files).select("source")
+    return both.join(winners, "source", "left_semi")

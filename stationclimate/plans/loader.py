@@ -53,8 +53,8 @@ class LoadReport:
     latest: list[tuple]
 
     def __str__(self) -> str:
-        lines = [f"Loaded {self.n_observations} observations, years {self.min_year}-{self.max_year}",
-                 "Most recent rows:"]
+        lines = [f"{self.n_observations} monthly observations stored ({self.min_year} to {self.max_year})",
+                 "Latest months:"]
         lines += [f"  {row}" for row in self.latest]
         return "\n".join(lines)
 

@@ -15,19 +15,20 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_NAME = re.compile(r"^-- name: (\w+)\s*$", re.MULTILINE)
+_PART = re.compile(r"^-- (?:name: (\w+)|prepare)\s*$", re.MULTILINE)
 
 
-def analysis_statements() -> dict[str, str]:
-    """The named statements of analysis.sql, in file order."""
+def _parts() -> list[tuple[str | None, str]]:
+    """The statements of analysis.sql in file order, each with its name; preparing ones have none."""
     text = resources.files("stationclimate.plans").joinpath("analysis.sql").read_text(encoding="utf-8")
-    parts = _NAME.split(text)
-    return {name: body.strip().rstrip(";") for name, body in zip(parts[1::2], parts[2::2])}
+    parts = _PART.split(text)[1:]
+    return [(name, body.strip().rstrip(";")) for name, body in zip(parts[::2], parts[1::2])]
 
 
 def run_analysis_sql(spark: SparkSession) -> dict[str, DataFrame]:
     """Each analysis as a DataFrame; the four table views must be registered."""
-    return {name: spark.sql(sql) for name, sql in analysis_statements().items()}
+    results = [(name, spark.sql(sql)) for name, sql in _parts()]
+    return {name: df for name, df in results if name}
 
 
 def stacked(results: dict[str, DataFrame]) -> DataFrame:

@@ -41,19 +41,12 @@ LOOKUP_HINT = ""
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "station_text", spread=True)
+    return read_table(spark, root, "station_text")
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
-    """Current monthly records of every fetched station file.
-
-    When the lines are small enough to be kept in memory, the records
-    derived from them are kept too, so the reports of one session share one
-    parse; larger inputs are parsed by each report's own plan.
-    """
-    lines = _lines(spark, root)
-    recs = current.current_monthly_records(lines)
-    return recs.persist(StorageLevel.MEMORY_AND_DISK) if lines.is_cached else recs
+    """Current monthly records of every fetched station file."""
+    return current.current_monthly_records(_lines(spark, root))
 
 
 def _registry(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +87,11 @@ def current_monthly_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, root: str) -> DataFrame:
-    return parsing.rejected_lines(current.latest_fetch_lines(_lines(spark, root)))
+    """The rejected lines, written to a quarantine folder of their own and read back."""
+    rejected = parsing.rejected_lines(current.latest_fetch_lines(_lines(spark, root)))
+    quarantine = run_folder(spark, "rejected-lines")
+    rejected.write.parquet(quarantine)
+    return spark.read.schema(rejected.schema).parquet(quarantine)
 
 
 def repeated_deliveries(spark: SparkSession, root: str) -> DataFrame:

@@ -24,6 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = configured
     elif current:
         root = current.rsplit("/", 1)[0]
+    elif not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/{_OWN_FOLDER}"

@@ -18,6 +18,9 @@ CSV_COLUMNS = [f.name for f in CLEAN_CSV.fields]
 # The folder level each export file sits under; its value names the file's key.
 FILE_KEY = "file_key"
 
+# A clean CSV file has at most this many columns.
+_MOST_COLUMNS = 64
+
 
 def clean_csv_text(records: DataFrame, key: str | None = None) -> DataFrame:
     """Records rendered as CSV cell text: numbers as written, flags True/False.
@@ -56,21 +59,20 @@ def write_clean_csv(records: DataFrame, path: str, key: str = "station") -> None
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The cells of clean CSV files as text, matched to columns by header name.
+    """The cells of clean CSV files as text, matched to columns by each file's own header.
 
-    All cells are read as strings first (no type inference), so odd flag
-    spellings such as 1 or maybe survive to be normalised. Adds csv_file,
-    the path of the file each row came from.
+    Files may order their columns differently; a column that a file lacks is
+    NULL. Odd flag spellings such as 1 or maybe survive to be normalised.
+    Adds csv_file, the path of the file each row came from.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("enforceSchema", False)
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
-    present = [c for c in CSV_COLUMNS if c in raw.columns]
-    return raw.select(F.col("_metadata.file_path").alias("csv_file"), *present)
+    places = [f"c{i}" for i in range(_MOST_COLUMNS)]
+    raw = spark.read.option("encoding", "UTF-8").schema(", ".join(f"{c} string" for c in places)).csv(path)
+    cells = raw.select(F.col("_metadata.file_path").alias("csv_file"), F.array(*places).alias("_cells"))
+    is_header = F.array_contains("_cells", "year") & F.array_contains("_cells", "month")
+    headers = cells.where(is_header).groupBy("csv_file").agg(F.first("_cells").alias("_header"))
+    place = lambda name: (F.array_position("_header", name) - 1).cast("int")
+    return cells.where(~F.coalesce(is_header, F.lit(False))).join(headers, "csv_file").select(
+        "csv_file", *[F.get("_cells", place(c)).alias(c) for c in CSV_COLUMNS])
 
 
 def typed_clean_csv(cells: DataFrame) -> DataFrame:
