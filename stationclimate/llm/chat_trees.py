@@ -66,7 +66,7 @@ def branches(messages: DataFrame) -> DataFrame:
 
 
 def _escaped(text: Column) -> Column:
-    return F.regexp_replace(F.coalesce(text, F.lit("")), CONTROL, r"$1$2\\\\$3")
+    return F.regexp_replace(F.coalesce(text, F.lit("")), CONTROL, r"$1$2\\$3")
 
 
 def format_trees(messages: DataFrame, best: int | None = None) -> DataFrame:
