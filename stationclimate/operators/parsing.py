@@ -21,7 +21,7 @@ from stationclimate.functions.cells import (
     station_of,
     strip_trailing_cr,
 )
-from stationclimate.operators.joins import measure_small, semi_join_checked
+from stationclimate.operators.joins import measure_small
 from stationclimate.schema import MEASURES, RAW_CELLS, VALUE_COLUMNS
 
 # A data line needs this many tokens after the month.
@@ -35,7 +35,7 @@ def repeated_sources(lines: DataFrame) -> DataFrame:
     per file, and only the lines that carry them are counted.
     """
     first = lines.groupBy("source").agg(F.min("line_no").alias("line_no"))
-    copies = semi_join_checked(lines.select("source", "line_no"), first, ["source", "line_no"])
+    copies = lines.select("source", "line_no").join(first, ["source", "line_no"], "left_semi")
     return copies.groupBy("source").count().where("count > 1").select("source")
 
 
