@@ -25,7 +25,6 @@ from stationclimate.operators.parsing import (
     PARSED_LINES_SQL,
     parsed_records,
     provisional_lines,
-    repeated_sources,
 )
 from stationclimate.schema import VALUE_COLUMNS
 
@@ -161,13 +160,12 @@ def repeated_deliveries(lines: DataFrame) -> DataFrame:
     """Fetched files whose lines appear more than once.
 
     n_copies counts the copies of the first line; n_lines the distinct line
-    numbers. Files delivered once are dropped first, so only the lines of the
-    others are counted number by number.
+    numbers. Lines are counted by number, then reduced to a row per file.
     """
-    repeated = semi_join_checked(lines.select("source", "fetched_at", "line_no"), repeated_sources(lines), "source")
-    per_line = repeated.groupBy("source", "line_no").agg(F.max("fetched_at").alias("at"), F.count("*").alias("n"))
+    per_line = lines.groupBy("source", "line_no").agg(F.max("fetched_at").alias("at"), F.count("*").alias("n"))
     return per_line.groupBy("source").agg(
-        F.max("at").alias("fetched_at"), F.min_by("n", "line_no").alias("n_copies"), F.count("*").alias("n_lines"))
+        F.max("at").alias("fetched_at"), F.min_by("n", "line_no").alias("n_copies"),
+        F.count("*").alias("n_lines"), F.max("n").alias("_most")).where("_most > 1").drop("_most")
 
 
 def unregistered_station_files(lines: DataFrame, registry: DataFrame) -> DataFrame:

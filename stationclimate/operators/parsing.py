@@ -29,14 +29,12 @@ _MIN_CELLS = 5
 
 
 def repeated_sources(lines: DataFrame) -> DataFrame:
-    """Sources delivered more than once: their first line stands in more than one row.
+    """Sources with a line that stands in more than one row.
 
-    Reads only sources and line numbers. The first line numbers are one row
-    per file, and only the lines that carry them are counted.
+    Counts every line by its number, whatever the numbering, and shuffles
+    sources and numbers only.
     """
-    first = lines.groupBy("source").agg(F.min("line_no").alias("line_no"))
-    copies = lines.select("source", "line_no").join(first, ["source", "line_no"], "left_semi")
-    return copies.groupBy("source").count().where("count > 1").select("source")
+    return lines.groupBy("source", "line_no").count().where("count > 1").select("source").distinct()
 
 
 def drop_copies(rows: DataFrame, lines: DataFrame) -> DataFrame:
