@@ -32,45 +32,54 @@ EDGES = ".,;:!?\"'()[]{}"
 UNITS = frozenset("mm cm m km g kg mg l ml s ms min h hours minutes seconds days years miles feet inches pounds "
                   "dollars euros percent % $ kb mb gb hz w kw v °c °f".split())
 PLAIN, NUMBER, UNIT, NAME = range(4)
-_CACHE_SIZE = 300_000
-_cache: dict[str, tuple[int, int, bool]] = {}
+DIGIT = re.compile(r"\d")
+_CACHE_SIZE = 600_000
 
 
-def _word(raw: str) -> tuple[int, int, bool]:
-    """Hash of the lower-cased word, its kind wherever it stands, and whether it ends a sentence."""
-    core = raw.strip(EDGES) or raw
-    low = core.lower()
-    kind = NUMBER if re.search(r"\d", core) else UNIT if low in UNITS else NAME if core[:1].isupper() else PLAIN
-    if len(_cache) >= _CACHE_SIZE:
-        _cache.clear()
-    found = _cache[raw] = (xxh64_intdigest(low.encode("utf-8", "surrogatepass")), kind, raw.rstrip("\"')]")[-1:] in tuple(".!?:"))
-    return found
+class _Words(dict):
+    """For each raw word one number: 61 bits of the lower-cased word's hash, then its kind
+    wherever it stands (2 bits), then whether it ends a sentence (1 bit)."""
+
+    def __missing__(self, raw: str) -> int:
+        letters = raw.isalpha()
+        core = raw if letters else raw.strip(EDGES) or raw
+        low = core.lower()
+        kind = NUMBER if not letters and DIGIT.search(core) else UNIT if low in UNITS else NAME if core[:1].isupper() else PLAIN
+        ends = not letters and raw.rstrip("\"')]")[-1:] in tuple(".!?:")
+        if len(self) >= _CACHE_SIZE:
+            self.clear()
+        self[raw] = found = xxh64_intdigest(low.encode("utf-8", "surrogatepass")) & ~7 | kind << 1 | ends
+        return found
+
+
+_known = _Words()
 
 
 def template_windows(text: str | None) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Hashes of the text's template windows, the kind of each word, and the words."""
-    words, ends = [], []
+    words, stops = [], []
     for line in (text or "").split("\n"):
-        found = line.split()
-        words += found
-        ends += [False] * max(0, len(found) - 1) + [True] * bool(found)
+        words += line.split()
+        stops.append(len(words))
     if len(words) < WINDOW:
         return np.empty(0, np.uint64), np.empty(0, np.int8), words
-    info = [_cache.get(w) or _word(w) for w in words]
-    plain = np.fromiter((x[0] for x in info), np.uint64, len(info))
-    kinds = np.fromiter((x[1] for x in info), np.int8, len(info))
-    ends = np.fromiter((x[2] for x in info), bool, len(info)) | np.array(ends)
+    info = np.fromiter(map(_known.__getitem__, words), np.uint64, len(words))
+    plain, kinds, ends = info & ~np.uint64(7), (info >> np.uint64(1) & np.uint64(3)).astype(np.int8), info % 2 == 1
+    ends[[stop - 1 for stop in stops if stop]] = True
     first = np.concatenate([[True], ends[:-1]])
     after_number = np.concatenate([[False], kinds[:-1] == NUMBER])
     kinds = np.where((kinds == NAME) & first | (kinds == UNIT) & ~after_number, PLAIN, kinds)
     typed = np.where(kinds == PLAIN, plain, kinds.astype(np.uint64))
-    slots = np.lib.stride_tricks.sliding_window_view(kinds != PLAIN, WINDOW).sum(axis=1)
+    before = np.concatenate([[0], np.cumsum(kinds != PLAIN)])
+    slots = before[WINDOW:] - before[:-WINDOW]
     return np.where(slots > MAX_SLOTS, _rolled(plain), _rolled(typed)), kinds, words
 
 
 def _rolled(hashes: np.ndarray) -> np.ndarray:
-    factors = np.array([pow(0x9E3779B97F4A7C15, k + 1, 2**64) for k in range(WINDOW)], np.uint64)
-    total = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW) @ factors
+    n = len(hashes) - WINDOW + 1
+    total = np.zeros(n, np.uint64)
+    for k in range(WINDOW):
+        total += hashes[k:k + n] * np.uint64(pow(0x9E3779B97F4A7C15, k + 1, 2**64))
     return (total ^ (total >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
