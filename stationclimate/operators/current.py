@@ -77,16 +77,21 @@ def current_monthly_records(lines: DataFrame, parse_from: DataFrame | None = Non
     """
     latest = latest_fetches(lines).select("source")
     chosen = parsed_records(semi_join_checked(lines if parse_from is None else parse_from, latest, "source"))
-    # Grouping by source keeps the join's partitioning on source. Each column
+    return last_lines(chosen).select(*RECORD_COLUMNS)
+
+
+def last_lines(records: DataFrame) -> DataFrame:
+    """For every file and month, the record with the greatest ``line_no``, which is kept as a column."""
+    # Grouping by source keeps a join's partitioning on source. Each column
     # is its own max_by over line_no: primitive buffers keep the aggregate
     # hash-based, and a report that reads few measures decodes only those.
     # Copies of a line share its line_no and its values, so ties are harmless.
     winners = [F.max_by(c, "line_no").alias(c) for c in VALUE_COLUMNS]
     return (
-        chosen.groupBy("source", "year", "month")
-        .agg(F.max("fetched_at").alias("fetched_at"), *winners)
+        records.groupBy("source", "year", "month")
+        .agg(F.max("fetched_at").alias("fetched_at"), *winners, F.max("line_no").alias("line_no"))
         .select(station_of(F.col("source")).alias("station"), "year", "month", "source", "fetched_at",
-                *VALUE_COLUMNS)
+                *VALUE_COLUMNS, "line_no")
     )
 
 

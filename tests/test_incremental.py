@@ -41,6 +41,35 @@ def test_any_batches_give_current_records(spark, scratch):
         assert _rows(loader.records()) == want
 
 
+def test_file_in_two_parts_is_merged_whole(spark, scratch):
+    repeated = ("raw/2025/02/01/000000/p.txt", dt.datetime(2025, 2, 1),
+                "P\n2000 1 1.0 1.0 1 1.0 1.0\n2000 2 2.0 2.0 2 2.0 2.0\n2000 1 9.0 1.0 1 1.0 1.0\n2000 3 3.0 3.0 3 3.0 3.0")
+    lines = _frame(spark, [*FETCHES, repeated])
+    halves = [lines.where("line_no <= 3"), lines.where("line_no > 3")]
+    for k, order in enumerate([halves, halves[::-1], [halves[0], lines]]):
+        loader = IncrementalStationLoad(spark, os.path.join(scratch, f"store{k}"))
+        for batch in order:
+            loader.run(batch)
+        assert _rows(loader.records()) == _rows(current.current_monthly_records(lines))
+
+
+def test_latest_fetch_without_months_replaces_the_station(spark, scratch):
+    empty = ("raw/2026/01/01/000000/p.txt", dt.datetime(2026, 1, 1), "P\nno data yet")
+    for k, order in enumerate([[FETCHES, [empty]], [[empty], FETCHES]]):
+        loader = IncrementalStationLoad(spark, os.path.join(scratch, f"store{k}"))
+        for batch in order:
+            loader.run(_frame(spark, batch))
+        assert {r.station for r in loader.records().collect()} == {"q.txt"}
+
+
+def test_runs_leave_no_cached_tables(spark, scratch):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    loader, before = IncrementalStationLoad(spark, scratch), len(cached())
+    for fetch in FETCHES[:3]:
+        loader.run(_frame(spark, [fetch]))
+    assert len(cached()) <= before
+
+
 def test_late_older_fetch_changes_nothing(spark, scratch):
     loader = IncrementalStationLoad(spark, scratch)
     loader.run(_frame(spark, [FETCHES[2]]))
