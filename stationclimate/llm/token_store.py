@@ -25,7 +25,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from uuid import uuid4
 
 import numpy as np
@@ -44,6 +45,7 @@ MAX_IDS = 8_000_000
 SPAN = 512
 NO_ID = np.iinfo(np.int64).min
 _CACHE_SIZE = 600_000
+_GROUP_CHARS = 1_000_000
 
 
 class WordEncoder:
@@ -56,26 +58,42 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        return [self._encode(text.replace("\n", " ").split(" ")) for text in texts]
-
-    def _encode(self, words: list[str]) -> bytes:
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        if len(self.known) > _CACHE_SIZE:
+            self.known = {"": b""}
+        self._learn(set().union(*split).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def stream(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text; new words are learned for about a million characters at a time."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text)
+            size += len(text)
+            if size >= _GROUP_CHARS:
+                yield from self.encode(group)
+                group, size = [], 0
+        yield from self.encode(group)
+
+    def _learn(self, words: set[str]) -> None:
+        """Add the ids of words not seen before."""
         known = self.known
-        missing = {w for w in words if w not in known}
-        if missing:
-            if len(known) > _CACHE_SIZE:
-                known.clear()
-                missing = set(words)
-            parts = {w: self._parts(w) for w in missing}
-            new = sorted({p for some in parts.values() for p in some if p not in known})
-            for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[part] = np.array(found.ids, "<u4").tobytes()
-            for word, some in parts.items():
+        parts = {w: self._parts(w) for w in words}
+        new = {p for some in parts.values() for p in some}.difference(known)
+        plain = {p for p in new if p.isascii() and p.isalpha()}
+        for part in plain:
+            known[part] = array("I", [token.id for token in self.model.tokenize(part)]).tobytes()
+        rest = list(new - plain)
+        for part, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            known[part] = array("I", found.ids).tobytes()
+        for word, some in parts.items():
+            if word not in known:
                 known[word] = b"".join([known[p] for p in some])
-        return b"".join([known[w] for w in words])
 
     @staticmethod
     def _parts(word: str) -> list[str]:
@@ -169,8 +187,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int,
             return pd.DataFrame({"part": [part], "number": [number], "file": [name], "n_ids": [int(sizes.sum())]})
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                held.append(encoder.encode([text])[0] + end)
+            for doc_id, ids in zip(batch["doc_id"], encoder.stream(batch["text"])):
+                held.append(ids + end)
                 doc_ids.append(doc_id)
                 count += len(held[-1]) // 4
                 if count >= max_ids:
@@ -199,7 +217,7 @@ def read_documents(files: DataFrame) -> DataFrame:
                                     for doc_id, start, ids in content.documents()],
                                    columns=["doc_id", "start", "n_tokens", "ids_crc32"]).astype({"doc_id": "Int64"})
 
-    spread = files.repartition("file")
+    spread = files.repartitionByRange(max(1, files.count()), "file")
     return spread.mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
