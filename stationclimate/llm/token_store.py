@@ -51,8 +51,9 @@ _GROUP_CHARS = 1_000_000
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words seen before.
 
-    For tokenizers that drop white space, so that no token spans two words, and
-    that part letters from a full stop or comma after them.
+    For tokenizers that drop white space, so that no token spans two words, that
+    ignore case, and that part letters from a full stop or comma after them. Words
+    of the letters a-z go straight to the model, as normalising leaves them alone.
     """
 
     def __init__(self, path: str):
