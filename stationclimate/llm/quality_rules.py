@@ -3,13 +3,16 @@
 A document is described by two histograms: its characters by class, and its
 words by the commonest words of its language. Each is compared with the
 language's own histogram over the whole corpus by the Jensen-Shannon distance
-(0: equal, 1: nothing in common). Short documents scatter widely by chance, so
-the distances judge only documents above a minimum length. Three plain rules
-come first: a document needs ten words, and at most a fifth of them may lie in
-passages that it repeats.
+(0: equal, 1: nothing in common). How far characters may differ follows from
+the distance at which half of the language's documents lie. The distance of
+words finds texts that overuse a common word; texts that lack them, such as
+lists, word salad and other languages, hold too small a share of a wider list.
+Short documents scatter widely by chance, so these rules judge only documents
+above a minimum length. Three plain rules come first: a document needs ten
+words, and at most a fifth of them may lie in passages that it repeats.
 
 Null or empty text has no words and fails. A null or unlisted language is
-compared with all unlisted languages together. Rows are judged one by one, so
+compared with all unlisted languages together, and has no wider list. Rows are judged one by one, so
 repeated rows get the same verdict, and the corpus statistics are a handful of
 rows whatever the corpus holds.
 """
@@ -21,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationclimate.llm.text import let
+from stationclimate.llm.text import let, stored
 
 # Six of the commonest words of each language, as written inside a sentence.
 COMMON_WORDS = {
@@ -30,6 +33,13 @@ COMMON_WORDS = {
     "fr": "de la le et les des",
     "es": "de la que el en y",
 }
+# The words that follow them: every ordinary text holds many of both.
+MORE_WORDS = {
+    "en": "is that for it was on with be as by are this at from an not or have which",
+    "de": "zu das mit auf sich des für ist im dem nicht ein eine als auch es an werden aus",
+    "fr": "en un une du que est pour qui dans par pas au sur avec il ce plus se ne",
+    "es": "los se del las por un no con una su es para al lo como más o pero sus",
+}
 OTHER = "other"
 CLASSES = ("capitals", "letters", "digits", "blanks", "symbols", "rest")
 WINDOW = 5
@@ -37,10 +47,18 @@ WINDOW = 5
 
 @dataclass(frozen=True)
 class QualityLimits:
-    """Greatest distances from the language, and the lengths from which they count."""
+    """Greatest distances from the language, and the lengths from which they count.
+
+    The characters may be ``char_spread`` times as far as the language's median
+    document, though always ``char_leeway`` and never more than ``char_distance``.
+    ``common_share`` is the least share of common words, as a part of the usual one.
+    """
 
     char_distance: float = 0.3
+    char_spread: float = 15.0
+    char_leeway: float = 0.1
     word_distance: float = 0.6
+    common_share: float = 1 / 3
     min_chars: int = 200
     min_words: int = 50
 
@@ -118,22 +136,40 @@ def _word_shares(words: Column, language: Column) -> Column:
     return F.when(F.size(words) > 0, let(hits, of))
 
 
-def language_profiles(docs: DataFrame) -> DataFrame:
-    """The usual histograms of each listed language, and of all others together: at most five rows.
+def _common_share(words: Column, language: Column) -> Column:
+    """The share of words that are common in the language; null if it is not listed."""
+
+    def share(common: list[str]) -> Column:
+        return F.size(F.filter(words, lambda w: w.isin(common))) / F.size(words)
+
+    shares = [F.when(language == name, share(f"{COMMON_WORDS[name]} {MORE_WORDS[name]}".split())) for name in COMMON_WORDS]
+    return F.when(F.size(words) > 0, F.coalesce(*shares))
+
+
+def language_profiles(docs: DataFrame, min_chars: int = QualityLimits.min_chars) -> DataFrame:
+    """What is usual in each listed language, and in all others together: at most five rows.
 
-    Medians for the characters, so that a minority of junk does not move them,
-    and means for the words, most of which a short text lacks.
+    Medians for the characters and the share of common words, so that a
+    minority of junk does not move them, and means for the single words, most
+    of which a short text lacks. ``usual_distance`` is the median distance of
+    the characters among documents of ``min_chars`` or more.
     """
     text = F.coalesce("text", F.lit(""))
     language = _language(F.col("lang"))
-    each = docs.select(language.alias("language"), F.concat(
-        let(_characters(text), _char_shares),
-        let(_words(text), lambda words: _word_shares(words, language))).alias("shares"))
-    bins = len(CLASSES) + len(COMMON_WORDS["en"].split()) + 1
-    share = lambda i: F.get("shares", F.lit(i))
-    return each.groupBy("language").agg(
-        F.array(*[F.percentile_approx(share(i), 0.5, 1000) for i in range(len(CLASSES))]).alias("usual_chars"),
-        F.array(*[F.avg(share(i)) for i in range(len(CLASSES), bins)]).alias("usual_words"))
+    each = stored(docs.select(
+        language.alias("language"), (F.char_length(text) >= min_chars).alias("long"),
+        let(_characters(text), _char_shares).alias("chars"),
+        let(_words(text), lambda words: F.struct(
+            _word_shares(words, language).alias("each"), _common_share(words, language).alias("common"))).alias("words")),
+        "histograms")
+    median = lambda x: F.percentile_approx(x, 0.5, 1000)
+    usual = each.groupBy("language").agg(
+        F.array(*[median(F.get("chars", F.lit(i))) for i in range(len(CLASSES))]).alias("usual_chars"),
+        F.array(*[F.avg(F.get("words.each", F.lit(i))) for i in range(len(COMMON_WORDS["en"].split()) + 1)]).alias("usual_words"),
+        median("words.common").alias("usual_common"))
+    distances = each.where("long").join(F.broadcast(usual), "language").groupBy("language").agg(
+        median(js_distance(F.col("chars"), F.col("usual_chars"))).alias("usual_distance"))
+    return usual.join(F.broadcast(distances), "language", "left")
 
 
 def js_distance(p: Column, q: Column) -> Column:
@@ -152,12 +188,16 @@ def judge_documents(docs: DataFrame, limits: QualityLimits = QualityLimits()) ->
     def in_words(words: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n"), repeated_words(words).alias("n_repeat"),
-            js_distance(_word_shares(words, language), F.col("_usual.usual_words")).alias("distance"))
+            js_distance(_word_shares(words, language), F.col("_usual.usual_words")).alias("distance"),
+            _common_share(words, language).alias("common"))
 
     def verdict(chars: Column, distance: Column, words: Column) -> Column:
         failed = (words["n"] < 10) | (100 * words["n_repeat"] > 20 * words["n"])
-        far = ((chars["all"] >= limits.min_chars) & (distance > limits.char_distance)
-               | (words["n"] >= limits.min_words) & (words["distance"] > limits.word_distance))
+        reach = F.least(F.lit(limits.char_distance), F.greatest(
+            F.lit(limits.char_leeway), limits.char_spread * F.col("_usual.usual_distance")))
+        lacking = F.coalesce(words["common"] < limits.common_share * F.col("_usual.usual_common"), F.lit(False))
+        far = ((chars["all"] >= limits.min_chars) & (distance > reach)
+               | (words["n"] >= limits.min_words) & ((words["distance"] > limits.word_distance) | lacking))
         return F.struct(
             words["n"].alias("n_words"), (chars["all"] - chars["blanks"]).cast("long").alias("word_chars"),
             chars["symbols"].cast("long").alias("n_symbols"),
@@ -169,7 +209,8 @@ def judge_documents(docs: DataFrame, limits: QualityLimits = QualityLimits()) ->
     judged = let(_characters(text), lambda chars: let(
         js_distance(_char_shares(chars), F.col("_usual.usual_chars")), lambda distance: let(
             let(_words(text), in_words), lambda words: verdict(chars, distance, words))))
-    profiles = F.broadcast(language_profiles(docs).select(
-        F.col("language").alias("_language"), F.struct("usual_chars", "usual_words").alias("_usual")))
+    profiles = F.broadcast(language_profiles(docs, limits.min_chars).select(
+        F.col("language").alias("_language"),
+        F.struct("usual_chars", "usual_words", "usual_common", "usual_distance").alias("_usual")))
     joined = docs.join(profiles, language == F.col("_language"), "left")
     return joined.select(*[docs[c] for c in docs.columns], judged.alias("quality"))

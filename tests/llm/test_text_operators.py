@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -57,6 +58,18 @@ def test_shouting_is_far_from_its_language(spark):
     assert [i for i, r in found.items() if not r.quality.kept] == [99]
 
 
+def test_texts_without_common_words_are_far_from_their_language(spark):
+    """The texts are made up: prose, a list of words, a table of words and a German text labelled English."""
+    rng = random.Random(2)
+    nouns = [a + b for a in "river stone hill lake road field house tree".split() for b in "side ward land mark work bank".split()]
+    prose = lambda common: " ".join(rng.choice(common.split() if k % 3 == 0 else nouns) for k in range(120))
+    english = [prose("the of and to in a is that for it was on with") for _ in range(20)]
+    odd = [" ".join(rng.choices(nouns, k=120)), " | ".join(rng.choices(nouns, k=120)), prose("der die und den von zu das mit auf")]
+    rows_ = [(i, t, "en") for i, t in enumerate([*english, *odd])] + [(50, odd[0], "fi")]
+    found = rows(quality_rules.judge_documents(spark.createDataFrame(rows_, "doc_id long, text string, lang string")))
+    assert [i for i, r in found.items() if not r.quality.kept] == [20, 21, 22]
+
+
 def test_repeated_lines(docs, texts):
     keys, holders = lambda t: [lower(x).strip(" \t\n\x0b\f\r") for x in (t or "").split("\n")], defaultdict(set)
     for i, text in enumerate(texts):
