@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from stationclimate.llm import decontaminate, mixing, quality_rules, simhash, token_store
-from stationclimate.llm.queries import DOMAIN_WEIGHTS
+from stationclimate.llm.queries import DOMAIN_WEIGHTS, UNWANTED_DOMAINS
 from stationclimate.llm.text import stored
 
 
@@ -37,7 +37,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the mixture uses; none is repeated."""
     labelled = mixing.label_domains(spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    used = mixing.mix(docs, labelled, DOMAIN_WEIGHTS).where("copies >= 1")
+    used = mixing.mix(docs, labelled, DOMAIN_WEIGHTS, UNWANTED_DOMAINS).where("copies >= 1")
     return docs.join(used.select("doc_id"), "doc_id", "left_semi")
 
 

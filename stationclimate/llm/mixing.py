@@ -10,6 +10,9 @@ the session, and a rate is a function of the memberships.
 
 The classifier is naive Bayes over hashed words, fitted on at most
 ``max_labelled`` labelled documents, those with the smallest hash of their id.
+Unwanted domains have a weight that they may take up, not one to reach: where
+one is scarcer than its weight, its documents stay and no others are thinned.
+
 Null or empty text has the labelled shares as memberships and no words. A
 domain without labelled documents takes no part. Repeated rows each get a rate.
 """
@@ -75,16 +78,24 @@ def memberships(text: Column, model: dict[str, tuple[float, list[float]]]) -> Co
     return let(_buckets(text), scored)
 
 
-def fit_rates(members: DataFrame, targets: list[float], passes: int = PASSES) -> Column:
-    """The rate of a document as a function of ``shares``.
+def words_to_reach(have: list[float], targets: list[float], unwanted: list[bool]) -> list[float]:
+    """The words each domain should have, given those it has.
 
-    ``targets`` are weights of the domains; the words to reach are as many as
-    the domain that is scarcest against its weight allows without repeating it.
+    The total is as large as the wanted domain that is scarcest against its
+    weight allows without repeating it. Without words in a wanted domain, the
+    unwanted ones are treated like wanted ones.
     """
+    allows = [(h * sum(targets) / t, u) for h, t, u in zip(have, targets, unwanted) if t > 0 and h > 0]
+    total = min([x for x, u in allows if not u] or [x for x, _ in allows], default=0.0)
+    return [min(h, total * t / sum(targets)) if u else total * t / sum(targets)
+            for h, t, u in zip(have, targets, unwanted)]
+
+
+def fit_rates(members: DataFrame, targets: list[float], unwanted: list[bool], passes: int = PASSES) -> Column:
+    """The rate of a document as a function of ``shares``; ``targets`` are weights of the domains."""
     own = lambda rate: [F.sum(F.col("n_words") * F.get("shares", F.lit(d)) * rate) for d in range(len(targets))]
     have = [x or 0.0 for x in members.agg(*own(F.lit(1.0))).first()]
-    total = min([h * sum(targets) / t for h, t in zip(have, targets) if t > 0 and h > 0], default=0.0)
-    wanted = [total * t / sum(targets) for t in targets]
+    wanted = words_to_reach(have, targets, unwanted)
     steps: list[list[float]] = []
 
     def rate() -> Column:
@@ -104,7 +115,8 @@ def fit_rates(members: DataFrame, targets: list[float], passes: int = PASSES) ->
     return rate()
 
 
-def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
+def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
+        unwanted: frozenset[str] = frozenset()) -> DataFrame:
     """``doc_id``, ``n_words``, the ``shares`` of the domains, ``rate`` and ``copies`` of every document.
 
     ``copies`` rounds the rate up or down by a hash of the id, so that its
@@ -115,7 +127,8 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> Data
         raise ValueError("no labelled document belongs to a target domain")
     scored = docs.select("doc_id", memberships(F.col("text"), model).alias("m")).select("doc_id", "m.*")
     members = stored(scored, "memberships")
-    rated = members.withColumn("rate", fit_rates(members, [targets[d] for d in model]))
+    rated = members.withColumn("rate", fit_rates(
+        members, [targets[d] for d in model], [d in unwanted for d in model]))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / (1 << 30)
     return rated.select("doc_id", "n_words", F.map_from_arrays(F.array(*map(F.lit, model)), "shares").alias("shares"),
                         "rate", F.floor(F.col("rate") + chance).cast("long").alias("copies"))

@@ -61,12 +61,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 # Weights of the domains in the mixture.
 DOMAIN_WEIGHTS = {"clean": 0.98, "low": 0.01, "toxic": 0.01}
+UNWANTED_DOMAINS = frozenset({"low", "toxic"})
 
 
 def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document for the domains to reach their weights."""
     labelled = mixing.label_domains(_table(spark, folder, "labels"))
-    return mixing.mix(_table(spark, folder, "documents"), labelled, DOMAIN_WEIGHTS)
+    return mixing.mix(_table(spark, folder, "documents"), labelled, DOMAIN_WEIGHTS, UNWANTED_DOMAINS)
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:

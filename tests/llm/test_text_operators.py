@@ -185,6 +185,14 @@ def test_rates_reach_the_targets(spark):
     assert len(mixed) == 201 and abs(words["bad"] / sum(words.values()) - 0.05) < 0.002
 
 
+def test_a_scarce_unwanted_domain_thins_no_others(spark):
+    docs = [(i, ("grim awful " if i == 0 else "calm kind ") * 10 + f"w{i}") for i in range(400)]
+    labels = [(i, "bad" if i == 0 else "good") for i in range(0, 400, 4)]
+    mixed = rows(mix(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(
+        labels, "doc_id long, domain string"), {"good": 0.98, "bad": 0.02}, frozenset({"bad"})))
+    assert all(abs(r.rate - 1) < 0.05 for r in mixed.values())
+
+
 def test_shards_hold_equal_slots_and_move_little():
     names = [f"s{i}" for i in range(20)]
     table, fewer = sharding.lookup_table(names, 5003), sharding.lookup_table(names[:-1], 5003)
