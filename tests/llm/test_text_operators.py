@@ -172,6 +172,34 @@ def test_leaks_with_other_values(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 5), (1, 5)]
 
 
+def leaks(spark, docs, items):
+    found = find_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                       spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    return sorted((r.doc_id, r.item_id) for r in found.collect())
+
+
+def test_leaks_with_words_added_or_missing(spark):
+    item = "Yesterday the baker Anna Berg sold 14 loaves of bread to a school and then 9 more to the old inn by the river."
+    docs = [item.replace("school", "small school"), item.replace("then ", ""), item.replace("Anna Berg", "Tom"),
+            "Yesterday the baker sold bread by the river."]
+    assert leaks(spark, docs, [item]) == [(0, 0), (1, 0), (2, 0)]
+
+
+def test_leaks_dense_in_numbers_and_names(spark):
+    items = ["Add 12 , 15 , 18 and 21 , then take 4 7 9 from the sum of 30 31 32 33 34", "11 12 13 14 15 16 17"]
+    docs = ["Add 42 , 45 , 48 and 41 , then take 5 8 6 from the sum of 70 71 72 73 74", "so 11 12 13 14 15 16 17 it is",
+            "so 21 22 23 24 25 26 27 it is"]
+    assert leaks(spark, docs, items) == [(0, 0), (1, 1)]
+
+
+def test_leaks_after_running_text_and_with_other_line_breaks(spark):
+    item = "Maria Lopez Garcia Fernandez gave 3 kg to Ivan Petrov Orlov and 5 kg to her aunt."
+    german = "Bauer und Sohn fahren mit dem Wagen zur Stadt und kaufen dort zwei Pferde."
+    docs = ["he asked " + item, item.replace(" Ivan", "\nIvan").replace(" Garcia", "\nGarcia"), "gestern sagte er " + german,
+            german.replace(" ", "\n")]
+    assert leaks(spark, docs, [item, german]) == [(0, 0), (1, 0), (2, 1), (3, 1)]
+
+
 def test_rates_reach_the_targets(spark):
     docs = [(i, ("grim awful " if i % 4 == 0 else "calm kind ") * (5 + i % 7) + f"w{i}") for i in range(200)] + [(900, None)]
     labels = [(i, "bad" if i % 4 == 0 else "good") for i in range(0, 200, 3)] + [(901, None)]
