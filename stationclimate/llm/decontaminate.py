@@ -139,7 +139,7 @@ def template_windows(kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def _item_windows(text: str) -> list[tuple]:
-    """``item_at``, ``item_stop``, ``window``, ``item_slots``, ``item_word``, ``item_words`` and ``item_windows``."""
+    """``item_at``, ``item_stop``, ``window``, ``item_slots``, ``item_word``, ``item_words``, ``item_windows`` and ``literal``."""
     rows = {}
     for named in (False, True):
         t = template(text, named)
@@ -155,7 +155,7 @@ def _item_windows(text: str) -> list[tuple]:
             # A name at either end of the item may run on in the document, so its value is left open.
             slots = [None if t.kinds[i] == NAME and i in (0, size - 1) else t.value(i)
                      for i in range(a, b) if t.kinds[i] != PLAIN] if len(at) else []
-            rows[a, b, h] = (a, b, h, slots, int(t.starts[a]) if len(at) else a, size, len(set(zip(start.tolist(), stop.tolist()))))
+            rows[a, b, h] = (a, b, h, slots, int(t.starts[a]) if len(at) else a, size, len(set(zip(start.tolist(), stop.tolist()))), not len(at))
     return list(rows.values())
 
 
@@ -166,15 +166,18 @@ def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
         for batch in batches:
             rows = [(owner, *row) for owner, text in zip(batch["item_id"], batch["text"]) for row in _item_windows(text)]
             yield pd.DataFrame(rows, columns=["item_id", "item_at", "item_stop", "window", "item_slots", "item_word",
-                                              "item_words", "item_windows"])
+                                              "item_words", "item_windows", "literal"])
 
     return benchmark.where("item_id is not null and text is not null").select("item_id", "text").mapInPandas(
         found, "item_id long, item_at int, item_stop int, window long, item_slots array<string>, item_word int, "
-               "item_words int, item_windows int")
+               "item_words int, item_windows int, literal boolean")
 
 
-def _document_windows(docs: DataFrame, bitmap, longest: int) -> DataFrame:
-    """One row for each window that the bitmap lets through and that is no longer than the ``longest`` of an item."""
+def _document_windows(docs: DataFrame, bitmap, longest: int, literal: bool) -> DataFrame:
+    """One row for each window that the bitmap lets through and that is no longer than the ``longest`` of an item.
+
+    ``literal`` adds the windows of literal words, which only some benchmarks need.
+    """
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = np.unpackbits(np.frombuffer(bitmap.value, np.uint8), bitorder="little").view(bool)
@@ -193,8 +196,9 @@ def _document_windows(docs: DataFrame, bitmap, longest: int) -> DataFrame:
                 for a, b, h in met(t.typed, np.append(at[onward], starts[back]), np.append(stops[onward], ends[back])):
                     slots = [t.value(i) for i in range(a, b) if t.kinds[i] != PLAIN]
                     rows.append((owner, a, int(t.starts[a]), h, slots))
-                at = np.arange(max(0, len(t.words) - WINDOW + 1))
-                rows += [(owner, a, a, h, []) for a, _, h in met(t.plain, at, at + WINDOW)]
+                if literal:
+                    at = np.arange(max(0, len(t.words) - WINDOW + 1))
+                    rows += [(owner, a, a, h, []) for a, _, h in met(t.plain, at, at + WINDOW)]
             yield pd.DataFrame(rows, columns=["doc_id", "at", "word", "window", "slots"])
 
     return docs.where("doc_id is not null and text is not null").select("doc_id", "text").mapInPandas(
@@ -215,13 +219,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.8)
     """``doc_id``, ``item_id``, ``first_word`` and ``coverage`` of every benchmark item in a document."""
     items = stored(_benchmark_windows(benchmark), "benchmark-windows")
     bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(items))
-    longest = items.agg(F.max(F.col("item_stop") - F.col("item_at"))).first()[0] or WINDOW
+    longest, literal = items.agg(F.max(F.col("item_stop") - F.col("item_at")), F.max("literal")).first()
     pairs = F.filter(F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc")), lambda p: p["item"].isNotNull())
     offset = F.col("at") - F.col("item_at")
     # Each offset by itself, and bands of offsets that overlap by half.
     bands = F.array(*[F.struct(F.lit(k).alias("kind"), F.floor(at).alias("at")) for k, at in enumerate(
         (offset, offset / DRIFT, offset / DRIFT + 0.5))])
-    met = _document_windows(docs, bitmap, longest).join(items, "window").select(
+    met = _document_windows(docs, bitmap, longest or WINDOW, bool(literal)).join(items, "window").select(
         "doc_id", "item_id", F.explode(bands).alias("band"), (F.col("word") - F.col("item_word")).alias("first_word"),
         "item_at", "item_stop", "item_words", "item_windows",
         pairs.alias("pairs"))
