@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stationclimate.llm import (
     decontaminate,
+    exact_dedup,
     licenses,
     line_dedup,
     mixing,
@@ -79,3 +80,9 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Position, length and checksum of every document's token ids, read back from the files."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_store.tokenised(_table(spark, folder, "documents"), vocabulary, end_id=2)
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts that each document belongs to, and whether it is the one that stays."""
+    marked = exact_dedup.mark_copies(_table(spark, folder, "documents"))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
