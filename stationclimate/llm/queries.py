@@ -16,6 +16,7 @@ from stationclimate.llm import (
     licenses,
     line_dedup,
     mixing,
+    phrases,
     quality_rules,
     sharding,
     simhash,
@@ -86,3 +87,10 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of equal texts that each document belongs to, and whether it is the one that stays."""
     marked = exact_dedup.mark_copies(_table(spark, folder, "documents"))
     return marked.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    found = phrases.drop_parts(phrases.collocations(_table(spark, folder, "documents")))
+    return phrases.strongest(found).select(
+        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
