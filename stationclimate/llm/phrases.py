@@ -15,7 +15,6 @@ empty and a null language as ``und``. No words, no phrases.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -29,11 +28,13 @@ from stationclimate.llm import double_array
 from stationclimate.llm.text import UPPER, stored
 
 LONGEST = 4
-PIECE_ENDS = re.compile("([.,;:!?\n-\r])")
-LOWER = str.maketrans(UPPER, UPPER.lower())
+PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 
-# Characters whose words are keyed together.
-_CHUNK = 4_000_000
+# Letters in lower case, every end of a piece as a line break, and tabs as blanks; all are single bytes in UTF-8.
+_PLAIN = bytes.maketrans((UPPER + PIECE_ENDS + "\t").encode(), (UPPER.lower() + "\n" * len(PIECE_ENDS) + " ").encode())
+
+# Bytes of text whose words are keyed together.
+_CHUNK = 2_000_000
 
 # 64-bit words of a bit filter.
 _FILTER = 1 << 20
@@ -43,33 +44,33 @@ def word_keys(docs: DataFrame) -> DataFrame:
     """Chunks of texts of one language: their word keys in order, 0 where a piece ends, and each word with its key and count."""
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[str, list[str]] = {}
+        waiting: dict[str, list[bytes]] = {}
         size = 0
         for batch in batches:
-            for text, lang in zip(*(c.to_pylist() for c in batch.columns)):
-                waiting.setdefault(lang, []).append(text)
-                size += len(text)
+            for text, lang in zip(*batch.columns):
+                waiting.setdefault(lang.as_py(), []).append(text.as_py())
+                size += len(waiting[lang.as_py()][-1])
                 if size >= _CHUNK:
                     yield from map(keyed, waiting, waiting.values())
                     waiting, size = {}, 0
         yield from map(keyed, waiting, waiting.values())
 
-    def keyed(lang: str, texts: list[str]) -> pa.RecordBatch:
-        text = "\n".join(texts)
-        text = PIECE_ENDS.sub(r" \1 ", text.lower() if text.isascii() else text.translate(LOWER))
-        words = [w for w in text.replace("\t", " ").split(" ") if w]
+    def keyed(lang: str, texts: list[bytes]) -> pa.RecordBatch:
+        words = b"\n".join(texts).translate(_PLAIN).replace(b"\n", b" \n ").split(b" ")
         counts = Counter(words)
-        keys = {w: 0 if PIECE_ENDS.fullmatch(w) else xxh3_64_intdigest(f"{lang}\t{w}") or 1 for w in counts}
-        text_keys = np.fromiter(map(keys.__getitem__, words), np.uint64, len(words)).view(np.int64)
-        found = [w for w, key in keys.items() if key]
-        return pa.record_batch({
-            "lang": pa.array([lang], pa.string()),
-            "keys": pa.ListArray.from_arrays([0, len(text_keys)], pa.array(text_keys)),
-            "words": pa.array([[{"word": w, "key": int(np.uint64(keys[w]).view(np.int64)), "n": counts[w]} for w in found]],
-                              pa.list_(pa.struct({"word": pa.string(), "key": pa.int64(), "n": pa.int64()})))})
+        counts.pop(b"", 0)
+        counts.pop(b"\n", 0)
+        found = {w: xxh3_64_intdigest(b"%s\t%s" % (lang.encode(), w)) | 2 for w in counts}
+        keys = np.fromiter(map({**found, b"": 1, b"\n": 0}.__getitem__, words), np.uint64, len(words)).view(np.int64)
+        keys = keys[keys != 1]
+        own = np.fromiter(found.values(), np.uint64, len(found)).view(np.int64)
+        rows = pa.StructArray.from_arrays(
+            [pa.array(found, pa.binary()), pa.array(own), pa.array(counts.values(), pa.int64())], ["word", "key", "n"])
+        return pa.record_batch({"lang": pa.array([lang], pa.string()), "keys": pa.ListArray.from_arrays([0, len(keys)], pa.array(keys)),
+                                "words": pa.ListArray.from_arrays([0, len(rows)], rows)})
 
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
-    return texts.mapInArrow(chunks, "lang string, keys array<long>, words array<struct<word: string, key: long, n: long>>")
+    texts = docs.select(F.coalesce("text", F.lit("")).cast("binary"), F.coalesce("lang", F.lit("und")))
+    return texts.mapInArrow(chunks, "lang string, keys array<long>, words array<struct<word: binary, key: long, n: long>>")
 
 
 def bit_filter(keys: DataFrame) -> np.ndarray:
@@ -149,7 +150,8 @@ def collocations(docs: DataFrame, min_count: int = 30, trie_size: int = 1_000_00
     a whole number.
     """
     texts = stored(word_keys(docs), "word-keys")
-    words = stored(texts.select("lang", F.inline("words")).groupBy("lang", "word", "key").agg(F.sum("n").alias("a")), "words")
+    words = stored(texts.select("lang", F.inline("words")).groupBy("lang", "word", "key").agg(
+        F.sum("n").alias("a")).withColumn("word", F.col("word").cast("string")), "words")
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
     level = single = words.where(F.col("a") >= min_count).select(
         "lang", F.col("word").alias("phrase"), "key", F.array("key").alias("words"), "a")
