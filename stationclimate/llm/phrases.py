@@ -36,6 +36,9 @@ _PLAIN = bytes.maketrans((UPPER + PIECE_ENDS + "\t").encode(), (UPPER.lower() +
 # Bytes of text whose words are keyed together.
 _CHUNK = 2_000_000
 
+# Row groups of the stored keys, which bound what a task holds of them at once.
+_ROW_GROUP = 8 * 1024 * 1024
+
 # 64-bit words of a bit filter.
 _FILTER = 1 << 20
 
@@ -60,10 +63,11 @@ def word_keys(docs: DataFrame) -> DataFrame:
         counts = Counter(words)
         counts.pop(b"", 0)
         counts.pop(b"\n", 0)
-        found = {w: xxh3_64_intdigest(b"%s\t%s" % (lang.encode(), w)) | 2 for w in counts}
-        keys = np.fromiter(map({**found, b"": 1, b"\n": 0}.__getitem__, words), np.uint64, len(words)).view(np.int64)
-        keys = keys[keys != 1]
+        found = {w: xxh3_64_intdigest(b"%s\t%s" % (lang.encode(), w)) or 1 for w in counts}
         own = np.fromiter(found.values(), np.uint64, len(found)).view(np.int64)
+        places = {b"\n": len(own), b"": -1} | dict(zip(found, range(len(own))))
+        at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
+        keys = np.append(own, 0)[at[at >= 0]]
         rows = pa.StructArray.from_arrays(
             [pa.array(found, pa.binary()), pa.array(own), pa.array(counts.values(), pa.int64())], ["word", "key", "n"])
         return pa.record_batch({"lang": pa.array([lang], pa.string()), "keys": pa.ListArray.from_arrays([0, len(keys)], pa.array(keys)),
@@ -149,7 +153,7 @@ def collocations(docs: DataFrame, min_count: int = 30, trie_size: int = 1_000_00
     both sides of it, and the score is two million times ``a / (l + r)``, cut to
     a whole number.
     """
-    texts = stored(word_keys(docs), "word-keys")
+    texts = stored(word_keys(docs), "word-keys", **{"parquet.block.size": _ROW_GROUP})
     words = stored(texts.select("lang", F.inline("words")).groupBy("lang", "word", "key").agg(
         F.sum("n").alias("a")).withColumn("word", F.col("word").cast("string")), "words")
     totals = words.groupBy("lang").agg(F.sum("a").alias("n"))

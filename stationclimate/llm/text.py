@@ -24,12 +24,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str | int) -> DataFrame:
     """The rows written as Parquet under the shared checkpoint folder and read back.
 
     Later steps read the files instead of repeating the work, and a lost
-    executor costs nothing that was finished.
+    executor costs nothing that was finished. ``options`` go to the Parquet writer.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
