@@ -156,7 +156,7 @@ def monthly_rainfall_profile(records: DataFrame, by_station: bool = True) -> Dat
     )
 
 
-def _complete_station_years(records: DataFrame) -> DataFrame:
+def complete_station_years(records: DataFrame) -> DataFrame:
     # Station-years with exactly 12 records where both temperatures are present.
     return (
         records.where(F.col("tmax_c").isNotNull() & F.col("tmin_c").isNotNull())
@@ -176,7 +176,7 @@ def annual_temperature_trend(records: DataFrame, by_station: bool = True) -> Dat
     Completeness is judged per station-year, also when pooling, so two stations
     that each cover a year fully are not rejected for having 24 rows.
     """
-    full = _complete_station_years(records)
+    full = complete_station_years(records)
     if by_station:
         return full.select(
             "station", "year",

@@ -164,13 +164,13 @@ def registry_header_check(lines: DataFrame, registry: DataFrame) -> DataFrame:
 def repeated_deliveries(lines: DataFrame) -> DataFrame:
     """Fetched files whose lines appear more than once.
 
-    n_copies counts the copies of the first line; n_lines the distinct line
-    numbers. Lines are counted by number, then reduced to a row per file.
+    A file may come again in whole or in part: n_copies is the most times any
+    of its line numbers occurs, n_lines the number of distinct ones. Lines are
+    counted by number, then reduced to a row per file.
     """
     per_line = lines.groupBy("source", "line_no").agg(F.max("fetched_at").alias("at"), F.count("*").alias("n"))
     return per_line.groupBy("source").agg(
-        F.max("at").alias("fetched_at"), F.min_by("n", "line_no").alias("n_copies"),
-        F.count("*").alias("n_lines"), F.max("n").alias("_most")).where("_most > 1").drop("_most")
+        F.max("at").alias("fetched_at"), F.max("n").alias("n_copies"), F.count("*").alias("n_lines")).where("n_copies > 1")
 
 
 def unregistered_station_files(lines: DataFrame, registry: DataFrame) -> DataFrame:
@@ -261,9 +261,7 @@ REPEATED_DELIVERIES_SQL = """
 WITH per_line AS (
   SELECT source, line_no, COUNT(*) AS copies, MAX(fetched_at) AS fetched_at FROM station_text GROUP BY 1, 2
 )
-SELECT source, MAX(fetched_at) AS fetched_at,
-       COALESCE(SUM(CASE WHEN line_no = 1 THEN copies END), 0)::BIGINT AS n_copies,
-       COUNT(*) AS n_lines
+SELECT source, MAX(fetched_at) AS fetched_at, MAX(copies) AS n_copies, COUNT(*) AS n_lines
 FROM per_line GROUP BY source HAVING MAX(copies) > 1
 """
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from stationclimate.operators.current import fetches
 from stationclimate.operators.parsing import DECODED_LINES_SQL, parsed_records
 from stationclimate.schema import VALUE_COLUMNS
+from stationclimate.session import written
 
 _ORDER = ["station", "fetched_at", "source"]
 
@@ -87,6 +88,32 @@ def revision_summary_by_fetch(lines: DataFrame) -> DataFrame:
     )
 
 
+def record_history(lines: DataFrame) -> DataFrame:
+    """Every version of each monthly record, with the time it was valid.
+
+    A version is an unbroken run of the station's fetches that hold the month
+    with equal values. It is valid from its first fetch (``source``,
+    ``valid_from``) until the station's next fetch after the run, or still
+    (``valid_to`` NULL). A value that returns after a change or an absence is a
+    new version. The versions of a month are told apart by one sort per station
+    and month, so a busy station spreads over as many tasks as it has months.
+    """
+    order = written(previous_fetches(lines), "fetch-order")
+    following = order.where("previous_source is not null").select(
+        F.col("previous_source").alias("source"), F.col("fetched_at").alias("next_at"))
+    states = fetch_months(lines).join(order.join(following, "source", "left"), "source")
+    fetched = Window.partitionBy("station", "year", "month").orderBy("fetched_at", "source")
+    goes_on = F.lag("source").over(fetched).eqNullSafe(F.col("previous_source")) & F.lag("v").over(fetched).eqNullSafe(F.col("v"))
+    first = F.when(F.coalesce(goes_on & F.col("previous_source").isNotNull(), F.lit(False)), 0).otherwise(1)
+    runs = states.withColumn("first", first).withColumn("version", F.sum("first").over(fetched))
+    at = F.struct("fetched_at", "source")
+    return runs.groupBy("station", "year", "month", "version").agg(
+        F.min(at).alias("start"), F.max_by(F.struct("next_at"), at).alias("end"), F.count("*").alias("n_fetches"),
+        F.any_value("v").alias("v")).select(
+        "station", "year", "month", "start.source", F.col("start.fetched_at").alias("valid_from"),
+        F.col("end.next_at").alias("valid_to"), "n_fetches", "v.*")
+
+
 # Reference SQL (DuckDB) over a view named station_text.
 
 def _revision_sql() -> str:
@@ -124,3 +151,21 @@ FROM p LEFT JOIN c USING (source)
 
 
 REVISION_SUMMARY_BY_FETCH_SQL = _revision_sql()
+
+RECORD_HISTORY_SQL = rf"""
+WITH f AS (
+  SELECT source, regexp_extract(source, '[^/]*\z') AS station, MAX(fetched_at) AS fetched_at FROM station_text GROUP BY source
+), p AS (
+  SELECT *, row_number() OVER (PARTITION BY station ORDER BY fetched_at, source) AS place,
+    lead(fetched_at) OVER (PARTITION BY station ORDER BY fetched_at, source) AS next_at FROM f
+), d AS (
+  SELECT p.*, year, month, struct_pack({", ".join(VALUE_COLUMNS)}) AS v FROM (
+    SELECT *, row_number() OVER (PARTITION BY source, year, month ORDER BY line_no DESC) AS rn FROM ({DECODED_LINES_SQL})) m
+  JOIN p ON p.source = m.source WHERE rn = 1
+), r AS (
+  SELECT *, place - row_number() OVER (PARTITION BY station, year, month, v ORDER BY place) AS run FROM d
+)
+SELECT station, year, month, arg_min(source, place) AS source, MIN(fetched_at) AS valid_from,
+  arg_max(struct_pack(t := next_at), place).t AS valid_to, COUNT(*) AS n_fetches, {", ".join(f"v.{c} AS {c}" for c in VALUE_COLUMNS)}
+FROM r GROUP BY station, year, month, v, run
+"""

@@ -27,7 +27,10 @@ from pyspark.sql import functions as F
 
 from stationclimate.functions.calendar import season
 from stationclimate.operators import archive, integrity, normalise
+from stationclimate.operators.csv_cells import station_of_export
 from stationclimate.schema import MEASURE_NAMES, NORMALISED_TABLES, VALUE_COLUMNS
+from stationclimate.session import written
+from stationclimate.sources.clean_csv import read_clean_csv, typed_clean_csv
 from stationclimate.sources.tables import open_station_tables
 
 
@@ -124,3 +127,19 @@ def load_station_tables(
     """Run the full refresh and return the written tables joined back, with the report."""
     report = write_station_tables(spark, records, registry, out_root)
     return joined_back(open_station_tables(spark, out_root, views=False)), report
+
+
+def load_csv_exports(spark: SparkSession, path: str, out_root: str) -> tuple[DataFrame, LoadReport]:
+    """Load a folder of clean CSV exports into the four tables, replacing them in full.
+
+    A station is named by its file, up to ``_clean.csv``, and has no coordinates.
+    Raises ConstraintViolation, writing nothing, when two rows share a station
+    and month. Returns the written tables joined back, with the report.
+    """
+    cells = read_clean_csv(spark, path)
+    records = typed_clean_csv(cells.withColumn("station", station_of_export(F.col("csv_file"))))
+    records = written(records, "csv-records")
+    stations = records.select(
+        F.col("station").alias("file_name"), F.col("station").alias("name"),
+        *[F.lit(None).cast("double").alias(c) for c in ("latitude", "longitude", "elevation_m")]).distinct()
+    return load_station_tables(spark, records, stations, out_root)

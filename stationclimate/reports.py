@@ -19,15 +19,19 @@ from pyspark.sql import functions as F
 from stationclimate.operators import (
     archive,
     climate,
+    combined,
     csv_cells,
     current,
+    droughts,
     extremes,
     integrity,
+    neighbours,
     normalise,
     parsing,
     revisions,
+    trend_test,
 )
-from stationclimate.plans import charts, export, loader, sql_suite
+from stationclimate.plans import charts, export, loader, repair, sql_suite
 from stationclimate.schema import LEGACY_NAMES
 from stationclimate.session import run_folder
 from stationclimate.sources import tables as tables_source
@@ -118,6 +122,10 @@ def revision_summary_by_fetch(spark: SparkSession, root: str) -> DataFrame:
     return revisions.revision_summary_by_fetch(_lines(spark, root))
 
 
+def record_history(spark: SparkSession, root: str) -> DataFrame:
+    return revisions.record_history(_lines(spark, root))
+
+
 def station_freshness(spark: SparkSession, root: str) -> DataFrame:
     return current.station_freshness(_lines(spark, root))
 
@@ -220,6 +228,32 @@ def driest_months(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     return extremes.driest_months(records(spark, root), n)
 
 
+def drought_index(spark: SparkSession, root: str) -> DataFrame:
+    return droughts.drought_index(records(spark, root))
+
+
+def drought_events(spark: SparkSession, root: str) -> DataFrame:
+    return droughts.drought_events(drought_index(spark, root))
+
+
+def temperature_trend_test(spark: SparkSession, root: str) -> DataFrame:
+    return trend_test.temperature_trend_test(records(spark, root))
+
+
+# Temperatures against the nearest stations.
+
+def neighbour_check(spark: SparkSession, root: str) -> DataFrame:
+    return neighbours.neighbour_check(records(spark, root), _registry(spark, root))
+
+
+def complete_temperature_series(spark: SparkSession, root: str) -> DataFrame:
+    return neighbours.complete_temperature_series(records(spark, root), _registry(spark, root))
+
+
+def station_breaks(spark: SparkSession, root: str) -> DataFrame:
+    return neighbours.station_breaks(neighbours.judged_readings(records(spark, root), _registry(spark, root)))
+
+
 # The whole network pooled.
 
 def network_decade_trends(spark: SparkSession, root: str) -> DataFrame:
@@ -260,10 +294,6 @@ def network_driest_months(spark: SparkSession, root: str, n: int = 5) -> DataFra
 
 # Clean CSV exports.
 
-def import_clean_csv(spark: SparkSession, root: str) -> DataFrame:
-    return csv_cells.import_clean_csv(_csv(spark, root))
-
-
 def normalise_flags(spark: SparkSession, root: str) -> DataFrame:
     return csv_cells.normalise_flags(_csv(spark, root))
 
@@ -314,6 +344,11 @@ def legacy_decade_trends(spark: SparkSession, root: str) -> DataFrame:
     return archive.archive_decade_trends(archive_tables(spark, root))
 
 
+def combined_station_history(spark: SparkSession, root: str) -> DataFrame:
+    exports = csv_cells.import_clean_csv(_csv(spark, root))
+    return combined.combined_station_history(records(spark, root), exports, archive_tables(spark, root))
+
+
 # The normalised tables built from current records.
 
 def _loaded(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -352,6 +387,11 @@ def load_station_tables(spark: SparkSession, root: str) -> DataFrame:
     return joined
 
 
+def repair_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The archive's tables repaired into a fresh folder; returns the removed rows with their reasons."""
+    return repair.repair_archive(archive_tables(spark, root), run_folder(spark, "repaired-archive"), LEGACY_NAMES)
+
+
 def export_clean_csv(spark: SparkSession, root: str) -> DataFrame:
     """Current records written as one CSV per station, then read back."""
     return export.export_clean_csv(spark, records(spark, root), run_folder(spark, "clean-csv"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _OWN_FOLDER = "stationclimate-checkpoints"
 
@@ -39,6 +39,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/stationclimate/{job}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """The rows written to a fresh run folder and read back, so that later steps don't repeat the work."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Settings for runs over many executors. Adaptive execution re-plans at every
 # shuffle: it coalesces small partitions, splits skewed join partitions, and
 # turns a join into a broadcast when a side measures small. Shuffle

@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 
 from stationclimate.functions.cells import parse_flag, parse_number
 from stationclimate.schema import CLEAN_CSV, MEASURE_NAMES, VALUE_COLUMNS
+from stationclimate.sources.tables import has_level
 
 CSV_COLUMNS = [f.name for f in CLEAN_CSV.fields]
 
 # The folder level each export file sits under; its value names the file's key.
 FILE_KEY = "file_key"
 
-# A clean CSV file has at most this many columns.
-_MOST_COLUMNS = 64
-
 
 def clean_csv_text(records: DataFrame, key: str | None = None) -> DataFrame:
     """Records rendered as CSV cell text: numbers as written, flags True/False.
@@ -58,21 +56,42 @@ def write_clean_csv(records: DataFrame, path: str, key: str = "station") -> None
     )
 
 
-def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
+class HeaderMissing(ValueError):
+    """Raised when a CSV file has no header that names year and month."""
+
+
+def _columns_needed(spark: SparkSession, path: str) -> int:
+    """At least as many columns as the widest file has; fails when a file has no header."""
+    names = lambda name: F.col("value").rlike(f'(^|,)"?{name}"?(,|\r?$)')
+    lines = spark.read.text(path).withColumn("file", F.col("_metadata.file_path"))
+    files = lines.groupBy("file").agg(
+        F.max(F.size(F.split("value", ","))).alias("width"), F.bool_or(names("year") & names("month")).alias("has_header"))
+    found = files.agg(F.max("width").alias("width"), F.min(F.when(~F.col("has_header"), F.col("file"))).alias("bare")).first()
+    if found["bare"]:
+        raise HeaderMissing(f"no header with year and month in {found['bare']}")
+    return found["width"] or 1
+
+
+def read_clean_csv(spark: SparkSession, path: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """The cells of clean CSV files as text, matched to columns by each file's own header.
 
-    Files may order their columns differently; a column that a file lacks is
-    NULL. Odd flag spellings such as 1 or maybe survive to be normalised.
-    Adds csv_file, the path of the file each row came from.
+    Files may order their columns differently and have any number of them; a
+    column that a file lacks is NULL. Odd flag spellings such as 1 or maybe
+    survive to be normalised. ``extra`` names more columns to read. Adds
+    csv_file: the key of the file where the folder was written by key, else the
+    path each row came from. A file without a header raises HeaderMissing.
     """
-    places = [f"c{i}" for i in range(_MOST_COLUMNS)]
-    raw = spark.read.option("encoding", "UTF-8").schema(", ".join(f"{c} string" for c in places)).csv(path)
-    cells = raw.select(F.col("_metadata.file_path").alias("csv_file"), F.array(*places).alias("_cells"))
+    places = [f"c{i}" for i in range(_columns_needed(spark, path))]
+    keyed = has_level(spark, path, FILE_KEY)
+    columns = places + [FILE_KEY] * keyed
+    raw = spark.read.option("encoding", "UTF-8").schema(", ".join(f"{c} string" for c in columns)).csv(path)
+    cells = raw.select(F.col("_metadata.file_path").alias("_file"), F.array(*places).alias("_cells"),
+                       F.col(FILE_KEY if keyed else "_metadata.file_path").alias("csv_file"))
     is_header = F.array_contains("_cells", "year") & F.array_contains("_cells", "month")
-    headers = cells.where(is_header).groupBy("csv_file").agg(F.first("_cells").alias("_header"))
+    headers = cells.where(is_header).groupBy("_file").agg(F.first("_cells").alias("_header"))
     place = lambda name: (F.array_position("_header", name) - 1).cast("int")
-    return cells.where(~F.coalesce(is_header, F.lit(False))).join(headers, "csv_file").select(
-        "csv_file", *[F.get("_cells", place(c)).alias(c) for c in CSV_COLUMNS])
+    return cells.where(~F.coalesce(is_header, F.lit(False))).join(headers, "_file").select(
+        "csv_file", *[F.get("_cells", place(c)).alias(c) for c in (*CSV_COLUMNS, *extra)])
 
 
 def typed_clean_csv(cells: DataFrame) -> DataFrame:

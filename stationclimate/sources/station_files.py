@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationclimate.sources.tables import has_level
+
 _FETCH_FOLDER = r"(?:^|/)([0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{6})/"
 
 
@@ -25,7 +27,7 @@ def read_station_files(spark: SparkSession, root: str) -> DataFrame:
     Invalid UTF-8 is kept as read. A final empty piece after the last LF is
     not a line.
     """
-    reader = spark.read if _by_source(spark, root) else spark.read.option("recursiveFileLookup", True)
+    reader = spark.read if has_level(spark, root, "source") else spark.read.option("recursiveFileLookup", True)
     files = (
         reader.text(root, wholetext=True)
         .select(
@@ -54,14 +56,6 @@ def read_station_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _by_source(spark: SparkSession, root: str) -> bool:
-    """True when the folder holds source=<path> subfolders (one per fetched file)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return any(st.isDirectory() and st.getPath().getName().startswith("source=") for st in fs.listStatus(path))
-
-
 def _qualified(spark: SparkSession, root: str) -> str:
     """The fully qualified form of a folder, as Spark reports file paths."""
     jvm = spark.sparkContext._jvm

@@ -31,6 +31,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def has_level(spark: SparkSession, root: str, name: str) -> bool:
+    """True when the folder holds ``<name>=<value>`` subfolders."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return any(st.isDirectory() and st.getPath().getName().startswith(f"{name}=") for st in fs.listStatus(path))
+
+
 def open_station_tables(
     spark: SparkSession, root: str, names: dict[str, str] | None = None, views: bool = True
 ) -> dict[str, DataFrame]:
