@@ -11,6 +11,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from stationclimate.functions.distributions import gamma_cdf, normal_quantile
 from stationclimate.functions.stats import exact, mean_of
@@ -19,7 +20,7 @@ LEAST_TOTALS = 30
 SPI_LIMIT = 3.09
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _index(total: pd.Series, mean: pd.Series, log_gap: pd.Series, dry: pd.Series) -> pd.Series:
     """The index of each total; ``log_gap`` is the log of the mean less the mean log."""
     share, wet = dry.to_numpy(float, copy=True), (total > 0).to_numpy()

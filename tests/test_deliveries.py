@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+import pytest
+
 from stationclimate.functions.stats import exact_mean
 from stationclimate.operators import csv_cells, current, parsing
 from stationclimate.plans.incremental import IncrementalStationLoad
 from stationclimate.schema import STATION_TEXT
-from stationclimate.sources.clean_csv import read_clean_csv
+from stationclimate.sources.clean_csv import HeaderMissing, read_clean_csv
 from stationclimate.sources.tables import read_table
 
 LINE = "2000 1 5.0 1.0 3 20.0 40.0"
@@ -28,6 +30,12 @@ def test_copies_of_a_file_with_gaps_in_its_numbers(spark):
     assert [(r.source, r.n_copies, r.n_lines) for r in found] == [("raw/1/a.txt", 2, 2)]
 
 
+def test_partly_repeated_file(spark):
+    lines = lines_of(spark, "raw/1/a.txt", 1, [(1, "A"), (2, LINE), (4, "x"), (4, "x"), (4, "x"), (5, "y"), (5, "y")])
+    found = current.repeated_deliveries(lines.union(lines_of(spark, "raw/1/b.txt", 1, [(1, "B")]))).collect()
+    assert [(r.source, r.n_copies, r.n_lines) for r in found] == [("raw/1/a.txt", 3, 4)]
+
+
 def test_latest_fetch_without_data_replaces_the_station(spark, scratch):
     full, bare = lines_of(spark, "raw/1/a.txt", 1, [(1, "A"), (2, LINE)]), lines_of(spark, "raw/2/a.txt", 2, [(1, "A")])
     for name, batches in {"late": (full, bare), "early": (bare, full)}.items():
@@ -45,6 +53,20 @@ def test_csv_files_are_read_by_their_own_headers(spark, scratch):
         ("A", "2000", "1", "5.5", "True", None), ("B", "2001", "2", "6.5", " true ", None)]
 
 
+def test_wide_csv_files_are_read_whole(spark, scratch):
+    extra = [f"x{i}" for i in range(67)]
+    Path(scratch, "a.csv").write_text(",".join([*extra, "rain_mm", "month", "year"]) + "\n" + ",".join(["0"] * 67 + ["7.5", "3", "1999"]) + "\n")
+    found = read_clean_csv(spark, scratch, extra=("x66",)).collect()
+    assert [(r.year, r.month, r.rain_mm, r.x66, r.station) for r in found] == [("1999", "3", "7.5", "0", None)]
+
+
+def test_csv_files_without_a_header_are_refused(spark, scratch):
+    Path(scratch, "a.csv").write_text("year,month\n2000,1\n")
+    Path(scratch, "b.csv").write_text("2000,2\n")
+    with pytest.raises(HeaderMissing, match="b.csv"):
+        read_clean_csv(spark, scratch)
+
+
 def test_flags_are_not_trimmed(spark):
     from stationclimate.schema import FLAG_NAMES
     texts = ["TRUE", "1", " true ", "1 ", None]

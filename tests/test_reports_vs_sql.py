@@ -7,6 +7,7 @@ import pytest
 from compare import assert_same
 from stationclimate import reports
 from stationclimate.operators import archive, climate, csv_cells, current, extremes, integrity, parsing, revisions
+from stationclimate.sources.tables import read_table
 
 CASES = {
     "derive_season": (reports.derive_season, climate.DERIVE_SEASON_SQL),
@@ -61,13 +62,15 @@ CASES = {
     "station_climate_summary": (reports.station_climate_summary, climate.STATION_CLIMATE_SUMMARY_SQL),
     "data_quality_by_station": (reports.data_quality_by_station, climate.DATA_QUALITY_BY_STATION_SQL),
     "stations_reporting_by_year": (reports.stations_reporting_by_year, climate.STATIONS_REPORTING_BY_YEAR_SQL),
-    "import_clean_csv": (reports.import_clean_csv, csv_cells.IMPORT_CLEAN_CSV_SQL),
+    "import_clean_csv": (lambda spark, root: csv_cells.import_clean_csv(read_table(spark, root, "monthly_csv")),
+                         csv_cells.IMPORT_CLEAN_CSV_SQL),
     "normalise_flags": (reports.normalise_flags, csv_cells.NORMALISE_FLAGS_SQL),
     "nan_to_null": (reports.nan_to_null, csv_cells.NAN_TO_NULL_SQL),
     "station_month_anomalies": (reports.station_month_anomalies, climate.STATION_MONTH_ANOMALIES_SQL),
     "station_record_gaps": (reports.station_record_gaps, climate.STATION_RECORD_GAPS_SQL),
     "provisional_months": (reports.provisional_months, current.PROVISIONAL_MONTHS_SQL),
     "registry_header_check": (reports.registry_header_check, current.REGISTRY_HEADER_CHECK_SQL),
+    "record_history": (reports.record_history, revisions.RECORD_HISTORY_SQL),
     "revision_summary_by_fetch": (reports.revision_summary_by_fetch, revisions.REVISION_SUMMARY_BY_FETCH_SQL),
 }
 
