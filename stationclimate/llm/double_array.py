@@ -3,7 +3,7 @@
 A state is a place in two arrays: its child for digit c lies at ``base + c``,
 where ``check`` names the state it belongs to. Symbols are numbered in sorted
 order and each number is walked as two digits, so no state has more than
-``DIGITS`` children. The symbol 0 parts a text and stands in no sequence.
+``DIGITS`` children. No symbol is 0.
 """
 
 from __future__ import annotations
@@ -24,17 +24,17 @@ class DoubleArray:
     n_sequences: int
     longest: int
 
-    def count(self, text: np.ndarray) -> np.ndarray:
-        """How often each sequence stands in the text, at every place where it does."""
-        number = np.minimum(np.searchsorted(self.symbols, text), len(self.symbols) - 1)
-        number[(self.symbols[number] != text) | (text == 0)] = -1
-        number = np.append(number, np.full(self.longest, -1))
+    def count(self, symbols: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """How often each sequence stands in a text of places in ``symbols``, at every place where it does; -1 parts it."""
+        known = np.minimum(np.searchsorted(self.symbols, symbols), len(self.symbols) - 1)
+        known[self.symbols[known] != symbols] = -1
+        number = np.append(np.append(known, -1)[text], np.full(self.longest, -1))
         place = np.flatnonzero(number >= 0)
         state = np.zeros(len(place), np.int32)
         found = np.zeros(self.n_sequences, np.int64)
         for level in range(self.longest):
-            known = number[place + level] >= 0
-            place, state = place[known], state[known]
+            goes_on = number[place + level] >= 0
+            place, state = place[goes_on], state[goes_on]
             for digit_of in (np.floor_divide, np.remainder):
                 child = self.base[state] + digit_of(number[place + level], DIGITS)
                 there = self.check[child] == state

@@ -1,7 +1,7 @@
 """Phrase collocation mining: phrases whose words stand together more often than their parts alone.
 
 Words and phrases are counted apart for every language. Texts are turned into
-64-bit word keys once. Phrases of k words can only be frequent if their first
+numbers of 64-bit word keys once. Phrases of k words can only be frequent if their first
 and last k - 1 words are (the Apriori rule), so each length looks only at places
 where both are; a bit filter of fixed size tells so, and what it lets through
 by mistake is only counted in vain. The candidates found so are put into
@@ -44,7 +44,10 @@ _FILTER = 1 << 20
 
 
 def word_keys(docs: DataFrame) -> DataFrame:
-    """Chunks of texts of one language: their word keys in order, 0 where a piece ends, and each word with its key and count."""
+    """Chunks of texts of one language: each distinct word with its key and count, and their ``places`` in order.
+
+    A place is a word's number in the chunk, or -1 where a piece ends.
+    """
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[bytes]] = {}
@@ -64,17 +67,22 @@ def word_keys(docs: DataFrame) -> DataFrame:
         counts.pop(b"", 0)
         counts.pop(b"\n", 0)
         found = {w: xxh3_64_intdigest(b"%s\t%s" % (lang.encode(), w)) or 1 for w in counts}
+        number = {b"\n": -1, b"": -2} | dict(zip(found, range(len(found))))
+        places = np.fromiter(map(number.__getitem__, words), np.int32, len(words))
         own = np.fromiter(found.values(), np.uint64, len(found)).view(np.int64)
-        places = {b"\n": len(own), b"": -1} | dict(zip(found, range(len(own))))
-        at = np.fromiter(map(places.__getitem__, words), np.int64, len(words))
-        keys = np.append(own, 0)[at[at >= 0]]
         rows = pa.StructArray.from_arrays(
             [pa.array(found, pa.binary()), pa.array(own), pa.array(counts.values(), pa.int64())], ["word", "key", "n"])
-        return pa.record_batch({"lang": pa.array([lang], pa.string()), "keys": pa.ListArray.from_arrays([0, len(keys)], pa.array(keys)),
-                                "words": pa.ListArray.from_arrays([0, len(rows)], rows)})
+        places = pa.array(places[places > -2])
+        return pa.record_batch({"lang": pa.array([lang], pa.string()), "words": pa.ListArray.from_arrays([0, len(rows)], rows),
+                                "places": pa.ListArray.from_arrays([0, len(places)], places)})
 
     texts = docs.select(F.coalesce("text", F.lit("")).cast("binary"), F.coalesce("lang", F.lit("und")))
-    return texts.mapInArrow(chunks, "lang string, keys array<long>, words array<struct<word: binary, key: long, n: long>>")
+    return texts.mapInArrow(chunks, "lang string, words array<struct<word: binary, key: long, n: long>>, places array<int>")
+
+
+def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The word keys and the places of each chunk."""
+    return ((keys.values.to_numpy(), places.values.to_numpy()) for keys, places in zip(*batch.columns))
 
 
 def bit_filter(keys: DataFrame) -> np.ndarray:
@@ -101,8 +109,8 @@ def longer_phrases(texts: DataFrame, frequent: DataFrame, length: int, min_count
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.column("keys"):
-                words = row.values.to_numpy().view(np.uint64)
+            for keys, at in _chunks(batch):
+                words = np.append(keys, 0).view(np.uint64)[at]
                 whole, part = words != 0, words
                 for k in range(1, length - 1):
                     whole, part = whole[:-1] & (words[k:] != 0), _extended(part[:-1], words[k:])
@@ -113,7 +121,7 @@ def longer_phrases(texts: DataFrame, frequent: DataFrame, length: int, min_count
                 columns = {"key": key.view(np.int64), "part": part[first].view(np.int64), "word": word[first].view(np.int64), "n": n}
                 yield pa.record_batch({name: pa.array(c) for name, c in columns.items()})
 
-    found = texts.select("keys").mapInArrow(places, "key long, part long, word long, n long")
+    found = texts.select("words.key", "places").mapInArrow(places, "key long, part long, word long, n long")
     return found.groupBy("key", "part", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).drop("n")
 
 
@@ -136,14 +144,14 @@ def phrase_counts(texts: DataFrame, phrases: DataFrame, trie_size: int) -> DataF
 def _counted(texts: DataFrame, trie) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, phrases = trie.value
-        total = np.zeros(len(keys), np.int64)
+        phrase_keys, phrases = trie.value
+        total = np.zeros(len(phrase_keys), np.int64)
         for batch in batches:
-            for row in batch.column("keys"):
-                total += phrases.count(row.values.to_numpy())
-        yield pa.record_batch({"key": pa.array(keys[total > 0]), "a": pa.array(total[total > 0])})
+            for keys, at in _chunks(batch):
+                total += phrases.count(keys, at)
+        yield pa.record_batch({"key": pa.array(phrase_keys[total > 0]), "a": pa.array(total[total > 0])})
 
-    return texts.select("keys").mapInArrow(count, "key long, a long").groupBy("key").agg(F.sum("a").alias("a"))
+    return texts.select("words.key", "places").mapInArrow(count, "key long, a long").groupBy("key").agg(F.sum("a").alias("a"))
 
 
 def collocations(docs: DataFrame, min_count: int = 30, trie_size: int = 1_000_000) -> DataFrame:

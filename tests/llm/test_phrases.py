@@ -64,4 +64,7 @@ def test_trie_counts_every_place():
     there = [s for s in there if 0 not in s]
     counts = Counter(tuple(text[i:i + k].tolist()) for k in (1, 2, 3) for i in range(len(text) - k + 1))
     trie = double_array.build(np.array([s + (0,) * (3 - len(s)) for s in there]))
-    assert trie.count(text).tolist() == [counts[s] for s in there]
+    known, places = np.unique(text, return_inverse=True)
+    assert known[places].tolist() == text.tolist()
+    places[text == 0] = -1
+    assert trie.count(known, places).tolist() == [counts[s] for s in there]
