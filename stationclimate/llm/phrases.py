@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -39,6 +40,9 @@ _CHUNK = 2_000_000
 # Row groups of the stored keys, which bound what a task holds of them at once.
 _ROW_GROUP = 8 * 1024 * 1024
 
+# Phrases whose counts are sent and summed together.
+_BLOCK = 4096
+
 # 64-bit words of a bit filter.
 _FILTER = 1 << 20
 
@@ -104,25 +108,41 @@ def _extended(part: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def longer_phrases(texts: DataFrame, frequent: DataFrame, length: int, min_count: int) -> DataFrame:
-    """Phrases of ``length`` words whose first and last ``length - 1`` words are frequent: ``part``, ``word`` and ``key``."""
-    bits = texts.sparkSession.sparkContext.broadcast(bit_filter(frequent))
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for keys, at in _chunks(batch):
-                words = np.append(keys, 0).view(np.uint64)[at]
-                whole, part = words != 0, words
-                for k in range(1, length - 1):
-                    whole, part = whole[:-1] & (words[k:] != 0), _extended(part[:-1], words[k:])
-                safe = whole & _may_hold(bits.value, part)
-                at = np.flatnonzero(safe[:-1] & safe[1:])
-                part, word = part[at], words[at + length - 1]
-                key, first, n = np.unique(_extended(part, word), return_index=True, return_counts=True)
-                columns = {"key": key.view(np.int64), "part": part[first].view(np.int64), "word": word[first].view(np.int64), "n": n}
-                yield pa.record_batch({name: pa.array(c) for name, c in columns.items()})
+    """Phrases of ``length`` words that may occur ``min_count`` times: ``key``, that of their ``part``, and the last ``word``.
 
-    found = texts.select("words.key", "places").mapInArrow(places, "key long, part long, word long, n long")
-    return found.groupBy("key", "part", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).drop("n")
+    Places whose first and last ``length - 1`` words are frequent are summed by
+    key alone; only phrases whose key comes often enough are then spelled out.
+    """
+    context = texts.sparkSession.sparkContext
+    parts = context.broadcast(bit_filter(frequent))
+
+    def safe_places(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for keys, at in _chunks(batch):
+            words = np.append(keys, 0).view(np.uint64)[at]
+            whole, part = words != 0, words
+            for k in range(1, length - 1):
+                whole, part = whole[:-1] & (words[k:] != 0), _extended(part[:-1], words[k:])
+            safe = whole & _may_hold(parts.value, part)
+            start = np.flatnonzero(safe[:-1] & safe[1:])
+            part, word = part[start], words[start + length - 1]
+            yield _extended(part, word), part, word
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, _, _ in (places for batch in batches for places in safe_places(batch)):
+            key, n = np.unique(key, return_counts=True)
+            yield pa.record_batch({"key": pa.array(key.view(np.int64)), "n": pa.array(n)})
+
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for places in (places for batch in batches for places in safe_places(batch)):
+            often = _may_hold(keys.value, places[0])
+            first = np.unique(places[0][often], return_index=True)[1]
+            yield pa.record_batch({name: pa.array(c[often][first].view(np.int64)) for name, c in zip(("key", "part", "word"), places)})
+
+    chunks = texts.select("words.key", "places")
+    likely = stored(chunks.mapInArrow(sums, "key long, n long").groupBy("key").agg(
+        F.sum("n").alias("n")).where(F.col("n") >= min_count).select("key"), "likely-phrases")
+    keys = context.broadcast(bit_filter(likely))
+    return chunks.mapInArrow(spelled, "key long, part long, word long").distinct().join(likely, "key", "left_semi")
 
 
 def phrase_counts(texts: DataFrame, phrases: DataFrame, trie_size: int) -> DataFrame:
@@ -141,7 +161,8 @@ def phrase_counts(texts: DataFrame, phrases: DataFrame, trie_size: int) -> DataF
     return counts
 
 
-def _counted(texts: DataFrame, trie) -> DataFrame:
+def _counted(texts: DataFrame, trie: Broadcast) -> DataFrame:
+    """The counts of one trie's phrases: each task sends its table of counts in blocks, and the blocks are summed."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrase_keys, phrases = trie.value
@@ -149,9 +170,20 @@ def _counted(texts: DataFrame, trie) -> DataFrame:
         for batch in batches:
             for keys, at in _chunks(batch):
                 total += phrases.count(keys, at)
-        yield pa.record_batch({"key": pa.array(phrase_keys[total > 0]), "a": pa.array(total[total > 0])})
+        blocks = range(0, len(total), _BLOCK)
+        yield pa.record_batch({"start": pa.array(blocks, pa.int64()),
+                               "counts": pa.array([total[i:i + _BLOCK].tobytes() for i in blocks], pa.binary())})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for start, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                totals[start] = totals.get(start, 0) + np.frombuffer(counts, np.int64)
+        for start, total in totals.items():
+            yield pa.record_batch({"key": pa.array(trie.value[0][start:start + _BLOCK]), "a": pa.array(total)})
 
-    return texts.select("words.key", "places").mapInArrow(count, "key long, a long").groupBy("key").agg(F.sum("a").alias("a"))
+    counts = texts.select("words.key", "places").mapInArrow(count, "start long, counts binary")
+    return counts.repartition("start").mapInArrow(add, "key long, a long")
 
 
 def collocations(docs: DataFrame, min_count: int = 30, trie_size: int = 1_000_000) -> DataFrame:
