@@ -1,10 +1,10 @@
 """Phrase collocation mining: phrases whose words stand together more often than their parts alone.
 
-Words and phrases are counted apart for every language. Texts are turned into
-numbers of 64-bit word keys once. Phrases of k words can only be frequent if their first
-and last k - 1 words are (the Apriori rule), so each length looks only at places
-where both are; a bit filter of fixed size tells so, and what it lets through
-by mistake is only counted in vain. The candidates found so are put into
+Words and phrases are counted apart for every language. Words get 64-bit keys,
+and texts are stored as numbers of them. Phrases of k words can only be
+frequent if their first and last k - 1 words are (the Apriori rule), so each
+length looks only at places where both are; a bit filter of fixed size tells
+so, and what it lets through by mistake is only counted in vain. The candidates found so are put into
 double-array tries of at most ``trie_size`` phrases. Each trie is broadcast,
 all places of a text walk through it level by level, and the counts of all
 texts are summed. More candidates mean more tries, never a larger one.
@@ -37,6 +37,8 @@ _PLAIN = bytes.maketrans((UPPER + PIECE_ENDS + "\t").encode(), (UPPER.lower() +
 # Bytes of text whose words are keyed together.
 _CHUNK = 2_000_000
 
+_CODEC = "zstd"
+
 # Row groups of the stored keys, which bound what a task holds of them at once.
 _ROW_GROUP = 8 * 1024 * 1024
 
@@ -50,7 +52,8 @@ _FILTER = 1 << 20
 def word_keys(docs: DataFrame) -> DataFrame:
     """Chunks of texts of one language: each distinct word with its key and count, and their ``places`` in order.
 
-    A place is a word's number in the chunk, or -1 where a piece ends.
+    A place is a word's number in the chunk, or -1 where a piece ends. The
+    ``n_places`` of a chunk are packed, so that a task unpacks one chunk at a time.
     """
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,17 +79,18 @@ def word_keys(docs: DataFrame) -> DataFrame:
         own = np.fromiter(found.values(), np.uint64, len(found)).view(np.int64)
         rows = pa.StructArray.from_arrays(
             [pa.array(found, pa.binary()), pa.array(own), pa.array(counts.values(), pa.int64())], ["word", "key", "n"])
-        places = pa.array(places[places > -2])
+        places = places[places > -2]
         return pa.record_batch({"lang": pa.array([lang], pa.string()), "words": pa.ListArray.from_arrays([0, len(rows)], rows),
-                                "places": pa.ListArray.from_arrays([0, len(places)], places)})
+                                "places": [pa.compress(places, _CODEC, asbytes=True)], "n_places": [len(places)]})
 
     texts = docs.select(F.coalesce("text", F.lit("")).cast("binary"), F.coalesce("lang", F.lit("und")))
-    return texts.mapInArrow(chunks, "lang string, words array<struct<word: binary, key: long, n: long>>, places array<int>")
+    return texts.mapInArrow(chunks, "lang string, words array<struct<word: binary, key: long, n: long>>, places binary, n_places long")
 
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The word keys and the places of each chunk."""
-    return ((keys.values.to_numpy(), places.values.to_numpy()) for keys, places in zip(*batch.columns))
+    for keys, packed, n in zip(*batch.columns):
+        yield keys.values.to_numpy(), np.frombuffer(pa.decompress(packed.as_buffer(), 4 * n.as_py(), _CODEC), np.int32)
 
 
 def bit_filter(keys: DataFrame) -> np.ndarray:
@@ -138,7 +142,7 @@ def longer_phrases(texts: DataFrame, frequent: DataFrame, length: int, min_count
             first = np.unique(places[0][often], return_index=True)[1]
             yield pa.record_batch({name: pa.array(c[often][first].view(np.int64)) for name, c in zip(("key", "part", "word"), places)})
 
-    chunks = texts.select("words.key", "places")
+    chunks = texts.select("words.key", "places", "n_places")
     likely = stored(chunks.mapInArrow(sums, "key long, n long").groupBy("key").agg(
         F.sum("n").alias("n")).where(F.col("n") >= min_count).select("key"), "likely-phrases")
     keys = context.broadcast(bit_filter(likely))
@@ -182,7 +186,7 @@ def _counted(texts: DataFrame, trie: Broadcast) -> DataFrame:
         for start, total in totals.items():
             yield pa.record_batch({"key": pa.array(trie.value[0][start:start + _BLOCK]), "a": pa.array(total)})
 
-    counts = texts.select("words.key", "places").mapInArrow(count, "start long, counts binary")
+    counts = texts.select("words.key", "places", "n_places").mapInArrow(count, "start long, counts binary")
     return counts.repartition("start").mapInArrow(add, "key long, a long")
 
 
