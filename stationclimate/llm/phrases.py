@@ -146,7 +146,8 @@ def longer_phrases(texts: DataFrame, frequent: DataFrame, length: int, min_count
     likely = stored(chunks.mapInArrow(sums, "key long, n long").groupBy("key").agg(
         F.sum("n").alias("n")).where(F.col("n") >= min_count).select("key"), "likely-phrases")
     keys = context.broadcast(bit_filter(likely))
-    return chunks.mapInArrow(spelled, "key long, part long, word long").distinct().join(likely, "key", "left_semi")
+    found = stored(chunks.mapInArrow(spelled, "key long, part long, word long").distinct(), "spelled-phrases")
+    return found.join(likely, "key", "left_semi")
 
 
 def phrase_counts(texts: DataFrame, phrases: DataFrame, trie_size: int) -> DataFrame:
@@ -161,7 +162,7 @@ def phrase_counts(texts: DataFrame, phrases: DataFrame, trie_size: int) -> DataF
         if rows.num_rows:
             keys, *words = (c.to_numpy() for c in rows.columns)
             trie = spark.sparkContext.broadcast((keys, double_array.build(np.stack(words, 1))))
-            counts = counts.unionByName(_counted(texts, trie))
+            counts = counts.unionByName(stored(_counted(texts, trie), "trie-counts"))
     return counts
 
 
