@@ -35,7 +35,7 @@ PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans((UPPER + PIECE_ENDS + "\t").encode(), (UPPER.lower() + "\n" * len(PIECE_ENDS) + " ").encode())
 
 # Bytes of text whose words are keyed together.
-_CHUNK = 2_000_000
+_CHUNK = 6_000_000
 
 _CODEC = "zstd"
 
