@@ -22,6 +22,7 @@ written one after the other, and a null id comes first.
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
 import zlib
@@ -31,6 +32,8 @@ from uuid import uuid4
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -45,15 +48,27 @@ MAX_IDS = 8_000_000
 SPAN = 512
 NO_ID = np.iinfo(np.int64).min
 _CACHE_SIZE = 600_000
-_GROUP_CHARS = 1_000_000
+_GROUP_BYTES = 8_000_000
+# Latin and Cyrillic letters that stay single letters in lower case (İ doesn't), then ASCII marks.
+_PLAIN_WORD = re.compile(r"([A-Za-zªµºÀ-ÖØ-öø-įı-ɏЀ-ҁ]+)([!-/:-@\[-`{-~]*)")
+
+
+def _byte_letters() -> str:
+    """The printable character that stands for each byte in a byte-level vocabulary.
+
+    Printable bytes stand for themselves, the others for characters from 256 on.
+    """
+    others = iter(range(256, 512))
+    return "".join(chr(b) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174 else chr(next(others)) for b in range(256))
 
 
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words seen before.
 
-    For tokenizers that drop white space, so that no token spans two words, that
-    ignore case, and that part letters from a full stop or comma after them. Words
-    of the letters a-z go straight to the model, as normalising leaves them alone.
+    For byte-level tokenizers that drop white space, so that no token spans two
+    words, that ignore case, and that part letters from the marks after them. Words
+    of plain letters and marks go straight to the model, as normalising does no more
+    than lower their case; the tokenizer itself encodes all others.
     """
 
     def __init__(self, path: str):
@@ -62,46 +77,48 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {"": b""}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and where each text's ids end."""
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        runs = self._ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.fromiter(map(len, runs), np.int64, len(runs)) // 4
+        at = words.indices.to_numpy()
+        counts = sizes[at]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        places = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[at] - ends[:-1], counts)
+        bounds = split.offsets.to_numpy()
+        return np.frombuffer(b"".join(runs), "<u4")[places], ends[bounds[1:] - bounds[0]]
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as little-endian 32-bit integers; new words are remembered."""
         if len(self.known) > _CACHE_SIZE:
-            self.known = {"": b""}
-        self._learn(set().union(*split).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    def stream(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """The ids of each text; new words are learned for about a million characters at a time."""
-        group, size = [], 0
-        for text in texts:
-            group.append(text)
-            size += len(text)
-            if size >= _GROUP_CHARS:
-                yield from self.encode(group)
-                group, size = [], 0
-        yield from self.encode(group)
-
-    def _learn(self, words: set[str]) -> None:
-        """Add the ids of words not seen before."""
-        known = self.known
-        parts = {w: self._parts(w) for w in words}
-        new = {p for some in parts.values() for p in some}.difference(known)
-        plain = {p for p in new if p.isascii() and p.isalpha()}
-        for part in plain:
-            known[part] = array("I", [token.id for token in self.model.tokenize(part)]).tobytes()
-        rest = list(new - plain)
-        for part, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            known[part] = array("I", found.ids).tobytes()
-        for word, some in parts.items():
-            if word not in known:
-                known[word] = b"".join([known[p] for p in some])
-
-    @staticmethod
-    def _parts(word: str) -> list[str]:
-        parts = [word[:-1], word[-1]] if word[-1:] in (".", ",") and word[:-1].isalpha() else [word]
-        return [p.lower() if p.isascii() and p.isalpha() else p for p in parts]
-
-
+            # Frequent words are nearly all among those at hand.
+            self.known = {"": b""} | {w: self.known[w] for w in words if w in self.known}
+        known, rest = self.known, []
+        for word in words:
+            if word in known:
+                continue
+            if word.isascii() and word.isalpha():
+                known[word] = self._piece(word.lower())
+            elif plain := _PLAIN_WORD.fullmatch(word):
+                known[word] = self._piece(plain[1].lower()) + self._piece(plain[2])
+            else:
+                rest.append(word)
+        for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            known[word] = array("I", found.ids).tobytes()
+        return [known[word] for word in words]
+
+    def _piece(self, piece: str) -> bytes:
+        """The ids of a run of lower-case letters or of marks."""
+        ids = self.known.get(piece)
+        if ids is None:
+            text = piece if piece.isascii() else codecs.charmap_decode(piece.encode(), "strict", _BYTE_LETTERS)[0]
+            ids = array("I", [token.id for token in self.model.tokenize(text)]).tobytes()
+        return ids
+
+
+_BYTE_LETTERS = _byte_letters()
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -109,6 +126,14 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", uri))
 
 
+def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in groups of a few megabytes of text, or of one longer text."""
+    for batch in batches:
+        group = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // _GROUP_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
 def packed(doc_ids: np.ndarray, ends: np.ndarray, ids: np.ndarray) -> list[bytes]:
     """A file's content."""
     levels, rest = [], ids.astype(np.uint32)
@@ -170,37 +195,43 @@ class TokenFile:
 
 def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int, max_ids: int = MAX_IDS) -> DataFrame:
     """Write all texts' ids under ``folder``; returns one row for each file: ``file``, ``start``, ``n_ids``."""
-    end = np.array([end_id], "<u4").tobytes()
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoders.setdefault(tokenizer_file, None) or WordEncoder(tokenizer_file)
         _encoders[tokenizer_file] = encoder
-        part, held, doc_ids, count, number = TaskContext.get().partitionId(), [], [], 0, 0
+        part, held, count, number = TaskContext.get().partitionId(), [], 0, 0
 
-        def flush() -> pd.DataFrame:
-            sizes = np.array([len(x) // 4 for x in held], np.int64)
+        def flush() -> pa.RecordBatch:
+            doc_ids, sizes, ids = map(np.concatenate, zip(*held))
             name = f"{folder}/ids-{part:06d}-{number:04d}-{uuid4().hex}.dac"
             system, path = _open(name)
             system.create_dir(path.rsplit("/", 1)[0])
             with system.open_output_stream(path) as out:
-                for piece in packed(np.array(doc_ids, np.int64), np.cumsum(sizes), np.frombuffer(b"".join(held), "<u4")):
+                for piece in packed(doc_ids, np.cumsum(sizes), ids):
                     out.write(piece)
-            return pd.DataFrame({"part": [part], "number": [number], "file": [name], "n_ids": [int(sizes.sum())]})
-
-        for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"], encoder.stream(batch["text"])):
-                held.append(ids + end)
-                doc_ids.append(doc_id)
-                count += len(held[-1]) // 4
+            return pa.RecordBatch.from_arrays(
+                [pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([name]), pa.array([len(ids)])],
+                ["part", "number", "file", "n_ids"])
+
+        for group in _groups(batches):
+            ids, ends = encoder.encode(group["text"])
+            ids, ends = np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
+            doc_ids, start = group["doc_id"].to_numpy(), 0
+            while len(ends):
+                n = min(len(ends), int(np.searchsorted(ends, start + max_ids - count)) + 1)
+                stop = int(ends[n - 1])
+                held.append((doc_ids[:n], np.diff(ends[:n], prepend=start), ids[start:stop]))
+                count += stop - start
+                doc_ids, ends, start = doc_ids[n:], ends[n:], stop
                 if count >= max_ids:
                     yield flush()
-                    held, doc_ids, count, number = [], [], 0, number + 1
+                    held, count, number = [], 0, number + 1
         if held:
             yield flush()
 
     rows = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    files = stored(ordered.mapInPandas(write, "part int, number int, file string, n_ids long"), "token-files")
+    files = stored(ordered.mapInArrow(write, "part int, number int, file string, n_ids long"), "token-files")
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     return files.select("file", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("start"), "n_ids")
 

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
@@ -143,6 +144,17 @@ def test_token_files(docs, texts, scratch):
         start += len(ids)
 
 
+def test_words_get_the_tokenizers_own_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, plain = token_store.WordEncoder(path), Tokenizer.from_file(path)
+    letters = [chr(c) for c in range(0x600)]
+    texts = ["aİ. İ, don't 'stop' a\u0301. \u0958.", "x<|endoftext|>. ", "", "a\tb\x0bc  d",
+             *[f"a{c}. x{c}y,# {c}'s {c}{c}! {c}" for c in letters]]
+    ids, ends = encoder.encode(pa.array(texts))
+    for text, found in zip(texts, np.split(ids, ends[:-1])):
+        assert found.tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_any_token_is_read_alone():
     ids = np.random.default_rng(3).choice([0, 255, 256, 49_407, 70_000, 2**32 - 1], 5000).astype(np.uint32)
     content = token_store.TokenFile(b"".join(token_store.packed(np.array([7, 9]), np.array([2000, 5000]), ids)))
