@@ -8,74 +8,120 @@ least-squares sense. One pass sums the words of each domain over all documents
 and moves each rate by its own memberships, so only a few numbers ever reach
 the session, and a rate is a function of the memberships.
 
-The classifier is naive Bayes over hashed words, fitted on at most
-``max_labelled`` labelled documents, those with the smallest hash of their id.
-Unwanted domains have a weight that they may take up, not one to reach: where
-one is scarcer than its weight, its documents stay and no others are thinned.
-
-Null or empty text has the labelled shares as memberships and no words. A
-domain without labelled documents takes no part. Repeated rows each get a rate.
+The classifier is naive Bayes over the words that tell domains apart: those whose
+presence in a document depends on its domain by a chi-squared test. A word counts
+once per document, and the strongest words of a domain other than the first target
+also count where they are absent. It is fitted on at most ``max_labelled`` labelled documents,
+those with the smallest hash of their id. Unwanted domains have a weight that they
+may take up, not one to reach: where one is scarcer than its weight, its documents
+stay and no others are thinned.
+
+Null or empty text has the memberships of a text without any telling word. A
+domain without labelled documents takes no part; if no document has a label, every
+one has the target weights as memberships, so that its rate is 1. Repeated rows
+each get a rate. Columns other than ``doc_id`` and ``text`` are not read.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationclimate.llm.text import let, stored
 
-BUCKETS = 8192
+SLOTS = 16_384
 MAX_LABELLED = 10_000
 PASSES = 25
+# A word tells domains apart if this many labelled documents hold it and its chi-squared value is this high.
+MIN_DOCUMENTS = 5
+MIN_CHI_SQUARED = 20.0
+# The least chi-squared value per labelled document of a word whose absence counts too.
+STRONG = 0.05
+
+
+@dataclass(frozen=True)
+class DomainModel:
+    """The log-likelihood of a text without telling words, by domain, and what each such word adds.
+
+    The words stand in a table with their hashes, each in the slot that its hash names.
+    """
+
+    domains: dict[str, float]
+    words: dict[int, tuple[int, list[float]]]
 
 
-def _buckets(text: Column) -> Column:
+def _words(text: Column) -> Column:
+    """The hash of every word."""
     words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D.,!?]+"), "")
-    return F.transform(words, lambda w: F.pmod(F.hash(w), F.lit(BUCKETS)))
+    return F.transform(words, lambda w: F.hash(w))
 
 
-def _numbers(values: list[float]) -> Column:
+def _numbers(values: list[str], kind: str) -> Column:
     """A constant array, written as one string so that the plan stays small."""
-    return F.split(F.lit(",".join(f"{v:.4f}" for v in values)), ",").cast("array<double>")
+    return F.split(F.lit(",".join(values)), ",").cast(f"array<{kind}>")
 
 
-def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str],
-                max_labelled: int = MAX_LABELLED) -> dict[str, tuple[float, list[float]]]:
-    """For each domain, the log of its share and the log-likelihood of each word bucket."""
-    known = labelled.where(F.col("domain").isin(domains)).select(F.col("doc_id").alias("_id"), "domain")
+def fit_domains(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
+                max_labelled: int = MAX_LABELLED) -> DomainModel:
+    """Learn the domains named in ``targets`` from the documents that have a label."""
+    known = labelled.where(F.col("domain").isin(list(targets))).select(F.col("doc_id").alias("_id"), "domain")
     sample = F.broadcast(known.orderBy(F.xxhash64("_id"), "domain").limit(max_labelled))
-    found = docs.join(sample, docs["doc_id"] == F.col("_id")).select("domain", _buckets(docs["text"]).alias("buckets"))
-    words = found.select("domain", F.explode(F.concat(F.array(F.lit(-1)), "buckets")).alias("bucket"))
-    counts = {(r[0], r[1]): r[2] for r in words.groupBy("domain", "bucket").count().collect()}
-    documents = {d: counts[d, -1] for d in domains if (d, -1) in counts}
-    model = {}
-    for domain, n in documents.items():
-        seen = [counts.get((domain, b), 0) + 0.5 for b in range(BUCKETS)]
-        total = sum(seen)
-        model[domain] = math.log(n / sum(documents.values())), [math.log(x / total) for x in seen]
-    return model
-
-
-def memberships(text: Column, model: dict[str, tuple[float, list[float]]]) -> Column:
+    texts = docs.select("doc_id", "text").join(sample, F.col("doc_id") == F.col("_id"))
+    found = stored(texts.select("domain", F.array_distinct(_words(F.col("text"))).alias("words")), "labelled-words")
+    counted = dict(found.groupBy("domain").count().collect())
+    sizes = {d: counted[d] for d in targets if d in counted}
+    if not sizes:
+        return DomainModel({d: math.log(t / sum(targets.values())) for d, t in targets.items() if t > 0}, {})
+    total = sum(sizes.values())
+    holding = found.select("domain", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count("*").alias("n"), F.array(*[F.count_if(F.col("domain") == d) for d in sizes]).alias("by_domain"))
+    surplus = sum(F.pow(F.get("by_domain", F.lit(i)) - F.col("n") * (n / total), F.lit(2.0)) / (F.col("n") * (n / total))
+                  for i, n in enumerate(sizes.values()))
+    chi_squared = surplus * total / F.greatest(total - F.col("n"), F.lit(1))
+    telling = holding.where((F.col("n") >= MIN_DOCUMENTS) & (chi_squared >= MIN_CHI_SQUARED))
+    starts = [math.log(size / total) for size in sizes.values()]
+    words: dict[int, tuple[int, list[float]]] = {}
+    # Where two words share a slot, the more telling one has it.
+    strongest = telling.select("word", "n", "by_domain", chi_squared.alias("chi")).orderBy(F.desc("chi"), "word").limit(SLOTS)
+    for word, n, by_domain, chi in strongest.collect():
+        if word % SLOTS in words:
+            continue
+        chances = [(k + n / total) / (size + 1) for k, size in zip(by_domain, sizes.values())]
+        weights = [math.log(p) for p in chances]
+        if chi >= STRONG * total and max(chances) > chances[0]:
+            absent = [math.log(1 - p) for p in chances]
+            starts = [s + x for s, x in zip(starts, absent)]
+            weights = [w - x for w, x in zip(weights, absent)]
+        words[word % SLOTS] = word, weights
+    return DomainModel(dict(zip(sizes, starts)), words)
+
+
+def memberships(text: Column, model: DomainModel) -> Column:
     """``n_words`` and ``shares``: the probability of each domain of the model, in its order."""
-    base_start, base_weights = next(iter(model.values()))
+    starts = list(model.domains.values())
+    hashes = _numbers([str(model.words[i][0]) if i in model.words else "0" for i in range(SLOTS)], "int")
+    slot = lambda word: F.pmod(word, F.lit(SLOTS))
 
-    def score(buckets: Column, start: float, weights: list[float]) -> Column:
+    def score(found: Column, domain: int) -> Column:
         """Log-odds against the first domain."""
-        table = _numbers([a - b for a, b in zip(weights, base_weights)])
-        return let(table, lambda t: F.aggregate(buckets, F.lit(start - base_start), lambda s, b: s + F.get(t, b)))
+        weights = _numbers([f"{model.words[i][1][domain] - model.words[i][1][0]:.4f}" if i in model.words else "0"
+                            for i in range(SLOTS)], "double")
+        return let(weights, lambda t: F.aggregate(
+            found, F.lit(starts[domain] - starts[0]), lambda total, word: total + F.get(t, slot(word))))
 
-    def scored(buckets: Column) -> Column:
-        scores = F.array(F.lit(0.0), *[score(buckets, *domain) for domain in list(model.values())[1:]])
-        return F.struct(F.size(buckets).cast("long").alias("n_words"), let(scores, shares).alias("shares"))
+    def scored(words: Column) -> Column:
+        telling = let(hashes, lambda t: F.filter(F.array_distinct(words), lambda word: F.get(t, slot(word)) == word))
+        scores = let(telling, lambda found: F.array(F.lit(0.0), *[score(found, d) for d in range(1, len(starts))]))
+        return F.struct(F.size(words).cast("long").alias("n_words"), let(scores, shares).alias("shares"))
 
     def shares(scores: Column) -> Column:
         return let(F.transform(scores, lambda s: F.exp(s - F.array_max(scores))), lambda raised: F.transform(
             raised, lambda x: x / F.aggregate(raised, F.lit(0.0), lambda total, y: total + y)))
 
-    return let(_buckets(text), scored)
+    return let(_words(text), scored)
 
 
 def words_to_reach(have: list[float], targets: list[float], unwanted: list[bool]) -> list[float]:
@@ -122,15 +168,13 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
     ``copies`` rounds the rate up or down by a hash of the id, so that its
     expectation is the rate.
     """
-    model = fit_domains(docs, labelled, list(targets))
-    if not model:
-        raise ValueError("no labelled document belongs to a target domain")
+    model = fit_domains(docs, labelled, targets)
     scored = docs.select("doc_id", memberships(F.col("text"), model).alias("m")).select("doc_id", "m.*")
     members = stored(scored, "memberships")
     rated = members.withColumn("rate", fit_rates(
-        members, [targets[d] for d in model], [d in unwanted for d in model]))
+        members, [targets[d] for d in model.domains], [d in unwanted for d in model.domains]))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / (1 << 30)
-    return rated.select("doc_id", "n_words", F.map_from_arrays(F.array(*map(F.lit, model)), "shares").alias("shares"),
+    return rated.select("doc_id", "n_words", F.map_from_arrays(F.array(*map(F.lit, model.domains)), "shares").alias("shares"),
                         "rate", F.floor(F.col("rate") + chance).cast("long").alias("copies"))
 
 

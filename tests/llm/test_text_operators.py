@@ -12,12 +12,13 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 from stationclimate.llm import licenses, line_dedup, quality_rules, sharding, simhash, token_store, url_filters
 from stationclimate.llm.decontaminate import find_leaks
-from stationclimate.llm.mixing import mix
+from stationclimate.llm.mixing import label_domains, mix
 
 BLANK = r"[^\x20\x09-\x0D]+"
 
@@ -225,6 +226,24 @@ def test_rates_reach_the_targets(spark):
     assert len(mixed) == 201 and abs(words["bad"] / sum(words.values()) - 0.05) < 0.002
 
 
+def test_mixing_judges_documents_it_was_not_fitted_on(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = label_domains(spark.read.parquet(f"{folder}/labels.parquet")).where("domain is not null").cache()
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("domain", F.lit("a column of the table's own"))
+    mixed = mix(docs, labels.where("pmod(xxhash64(doc_id, 1), 2) = 0"), {"clean": 0.98, "low": 0.01, "toxic": 0.01},
+                frozenset({"low", "toxic"}))
+    held_out = mixed.join(labels.where("pmod(xxhash64(doc_id, 1), 2) = 1"), "doc_id")
+    kept = dict(held_out.groupBy("domain").agg(F.avg((F.col("copies") >= 1).cast("int"))).collect())
+    assert kept["toxic"] <= 0.1 and kept["clean"] >= 0.97, kept
+
+
+def test_mixing_without_labels_uses_all(spark):
+    labels = spark.createDataFrame([(5, "good")], "doc_id long, domain string")
+    docs = spark.createDataFrame([(1, "a b"), (2, None), (2, "c")], "doc_id long, text string")
+    assert [r.copies for r in mix(docs, labels, {"good": 0.9, "bad": 0.1}).collect()] == [1, 1, 1]
+    assert mix(docs.limit(0), labels, {"good": 0.9, "bad": 0.1}).count() == 0
+
+
 def test_a_scarce_unwanted_domain_thins_no_others(spark):
     docs = [(i, ("grim awful " if i == 0 else "calm kind ") * 10 + f"w{i}") for i in range(400)]
     labels = [(i, "bad" if i == 0 else "good") for i in range(0, 400, 4)]
