@@ -35,22 +35,23 @@ def line_keys(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
-    """The documents with ``kept_text``, ``n_lines`` and ``n_dropped``."""
+    """The documents with ``kept_text``, ``n_lines`` and ``n_dropped``, which replace columns of these names."""
+    docs = docs.drop("kept_text", "n_lines", "n_dropped")
     keys = stored(line_keys(docs, min_chars), "lines")
     counts = (keys.select("h", "g", "doc_id").distinct().groupBy("h", "g")
               .agg(F.count("*").alias("n"), F.max("doc_id").alias("last")).where(F.col("n") >= min_docs))
     dropped = (keys.join(counts, ["h", "g"]).where("doc_id < last")
                .groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("_dropped"))
                .withColumnsRenamed({"doc_id": "_id", "text_key": "_key"}))
-    text = F.coalesce("text", F.lit(""))
+    text, lost = F.coalesce(docs["text"], F.lit("")), dropped["_dropped"]
 
     def kept(lines):
-        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_dropped"))
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), lost)
         return F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
 
-    joined = docs.join(dropped, (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left")
+    joined = docs.join(dropped, (docs["doc_id"] == dropped["_id"]) & (F.xxhash64(docs["text"]) == dropped["_key"]), "left")
     return joined.select(
         *[docs[c] for c in docs.columns],
-        F.when(F.col("_dropped").isNull(), text).otherwise(let(F.split(text, "\n"), kept)).alias("kept_text"),
+        F.when(lost.isNull(), text).otherwise(let(F.split(text, "\n"), kept)).alias("kept_text"),
         F.size(F.split(text, "\n")).cast("long").alias("n_lines"),
-        F.greatest(F.size(F.coalesce("_dropped", F.array().cast("array<int>"))), F.lit(0)).cast("long").alias("n_dropped"))
+        F.greatest(F.size(F.coalesce(lost, F.array().cast("array<int>"))), F.lit(0)).cast("long").alias("n_dropped"))

@@ -180,22 +180,30 @@ def js_distance(p: Column, q: Column) -> Column:
 
 
 def judge_documents(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
-    """The documents with a struct ``quality``: the counts, both distances and the verdict ``kept``."""
-    text = F.coalesce("text", F.lit(""))
-    language = _language(F.col("lang"))
+    """The documents with a struct ``quality``: the counts, both distances and the verdict ``kept``.
+
+    It replaces a column of that name.
+    """
+    docs = docs.drop("quality")
+    text = F.coalesce(docs["text"], F.lit(""))
+    language = _language(docs["lang"])
+    profiles = F.broadcast(language_profiles(docs, limits.min_chars).select(
+        F.col("language").alias("_language"),
+        F.struct("usual_chars", "usual_words", "usual_common", "usual_distance").alias("_usual")))
+    usual = profiles["_usual"]
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
     def in_words(words: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n"), repeated_words(words).alias("n_repeat"),
-            js_distance(_word_shares(words, language), F.col("_usual.usual_words")).alias("distance"),
+            js_distance(_word_shares(words, language), usual["usual_words"]).alias("distance"),
             _common_share(words, language).alias("common"))
 
     def verdict(chars: Column, distance: Column, words: Column) -> Column:
         failed = (words["n"] < 10) | (100 * words["n_repeat"] > 20 * words["n"])
         reach = F.least(F.lit(limits.char_distance), F.greatest(
-            F.lit(limits.char_leeway), limits.char_spread * F.col("_usual.usual_distance")))
-        lacking = F.coalesce(words["common"] < limits.common_share * F.col("_usual.usual_common"), F.lit(False))
+            F.lit(limits.char_leeway), limits.char_spread * usual["usual_distance"]))
+        lacking = F.coalesce(words["common"] < limits.common_share * usual["usual_common"], F.lit(False))
         far = ((chars["all"] >= limits.min_chars) & (distance > reach)
                | (words["n"] >= limits.min_words) & ((words["distance"] > limits.word_distance) | lacking))
         return F.struct(
@@ -207,10 +215,7 @@ def judge_documents(docs: DataFrame, limits: QualityLimits = QualityLimits()) ->
             distance.alias("char_distance"), words["distance"].alias("word_distance"))
 
     judged = let(_characters(text), lambda chars: let(
-        js_distance(_char_shares(chars), F.col("_usual.usual_chars")), lambda distance: let(
+        js_distance(_char_shares(chars), usual["usual_chars"]), lambda distance: let(
             let(_words(text), in_words), lambda words: verdict(chars, distance, words))))
-    profiles = F.broadcast(language_profiles(docs, limits.min_chars).select(
-        F.col("language").alias("_language"),
-        F.struct("usual_chars", "usual_words", "usual_common", "usual_distance").alias("_usual")))
-    joined = docs.join(profiles, language == F.col("_language"), "left")
+    joined = docs.join(profiles, language == profiles["_language"], "left")
     return joined.select(*[docs[c] for c in docs.columns], judged.alias("quality"))

@@ -39,9 +39,10 @@ def lookup_table(shards: list[str], slots: int = SLOTS) -> np.ndarray:
 
 
 def place(docs: DataFrame, shards: list[str], slots: int = SLOTS) -> DataFrame:
-    """The rows with their ``slot`` and ``shard``, an index into ``shards``."""
+    """The rows with their ``slot`` and ``shard``, an index into ``shards``; they replace columns of these names."""
+    docs = docs.drop("slot", "shard")
     table = pa.table({"_slot": np.arange(slots, dtype="int32"), "_shard": lookup_table(shards, slots)})
     lookup = F.broadcast(docs.sparkSession.createDataFrame(table))
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(slots)).cast("int")
-    placed = docs.join(lookup, slot == F.col("_slot"))
-    return placed.select(*[docs[c] for c in docs.columns], F.col("_slot").alias("slot"), F.col("_shard").alias("shard"))
+    placed = docs.join(lookup, slot == lookup["_slot"])
+    return placed.select(*[docs[c] for c in docs.columns], lookup["_slot"].alias("slot"), lookup["_shard"].alias("shard"))

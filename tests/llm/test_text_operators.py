@@ -261,6 +261,19 @@ def test_shards_hold_equal_slots_and_move_little():
         sharding.lookup_table(names, 5004)
 
 
+def test_columns_named_like_the_operators_own(docs):
+    names = ["quality", "_usual", "_language", "kept_text", "n_lines", "n_dropped", "_dropped", "_id", "_key", "slot", "shard",
+             "_slot", "_shard", "domain"]
+    wide = docs.drop(*names).withColumns({name: F.lit("own") for name in names})
+    for apply, results in ((quality_rules.judge_documents, ["quality"]), (line_dedup.drop_repeated_lines, ["kept_text", "n_lines", "n_dropped"]),
+                           (lambda d: sharding.place(d, ["a", "b"]), ["slot", "shard"])):
+        plain, found = apply(docs.select("doc_id", "text", "lang")), apply(wide)
+        assert sorted(found.columns) == sorted(wide.columns)
+        as_text = lambda df: sorted(map(str, df.select("doc_id", *results).collect()))
+        assert as_text(found) == as_text(plain)
+        assert found.select(*set(names) - set(results)).distinct().count() == 1
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     for result in (quality_rules.judge_documents(none), line_dedup.drop_repeated_lines(none), simhash.near_duplicates(none),
