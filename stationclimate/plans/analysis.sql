@@ -1,10 +1,11 @@
--- The standard analyses as plain SQL. The first two parts prepare them: one
--- view of all monthly readings with their calendar, and a function for means
--- of exact totals, rounded half away from zero to one decimal.
-
--- prepare
-CREATE OR REPLACE TEMPORARY VIEW monthly_readings AS
-SELECT * EXCEPT (date_id, metric_id)
+-- The standard analyses as plain SQL. The first two parts prepare them: all
+-- monthly readings with their calendar, joined and stored once for every
+-- analysis, and a function for means of exact totals, rounded half away from
+-- zero to one decimal. Measurements pack so well in files that their size there
+-- says little about memory, so their join is never a broadcast.
+
+-- store: monthly_readings
+SELECT /*+ MERGE(weather_metrics) */ * EXCEPT (date_id, metric_id)
 FROM date_time JOIN (observations JOIN weather_metrics USING (metric_id)) USING (date_id);
 
 -- prepare

@@ -2,8 +2,8 @@
 
 The statements live in analysis.sql beside this module. They run through
 ``spark.sql`` on the views that ``open_station_tables`` registers, so Catalyst
-plans them like any DataFrame query: dimension joins broadcast when small,
-partial aggregation before every shuffle.
+plans them like any DataFrame query, with partial aggregation before every
+shuffle. What all of them read is joined and stored once, when they are prepared.
 """
 
 from __future__ import annotations
@@ -15,20 +15,28 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_PART = re.compile(r"^-- (?:name: (\w+)|prepare)\s*$", re.MULTILINE)
+from stationclimate.session import written
 
+_PART = re.compile(r"^-- (name|store|prepare)(?:: (\w+))?\s*$", re.MULTILINE)
 
-def _parts() -> list[tuple[str | None, str]]:
-    """The statements of analysis.sql in file order, each with its name; preparing ones have none."""
+
+def _parts() -> list[tuple[str, str | None, str]]:
+    """The statements of analysis.sql in file order, each with its kind and name."""
     text = resources.files("stationclimate.plans").joinpath("analysis.sql").read_text(encoding="utf-8")
     parts = _PART.split(text)[1:]
-    return [(name, body.strip().rstrip(";")) for name, body in zip(parts[::2], parts[1::2])]
+    return [(kind, name, body.strip().rstrip(";")) for kind, name, body in zip(parts[::3], parts[1::3], parts[2::3])]
 
 
 def run_analysis_sql(spark: SparkSession) -> dict[str, DataFrame]:
     """Each analysis as a DataFrame; the four table views must be registered."""
-    results = [(name, spark.sql(sql)) for name, sql in _parts()]
-    return {name: df for name, df in results if name}
+    results = {}
+    for kind, name, sql in _parts():
+        df = spark.sql(sql)
+        if kind == "store":
+            written(df, name).createOrReplaceTempView(name)
+        elif kind == "name":
+            results[name] = df
+    return results
 
 
 def stacked(results: dict[str, DataFrame]) -> DataFrame:

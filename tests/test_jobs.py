@@ -151,6 +151,8 @@ def test_sql_suite_matches_dataframe_analysis(spark, scratch):
     # Registered stations only: a.txt's three months and b.txt's one.
     assert decades == [(2000, 6.5, 3.0, 11.7)]
     assert sql_suite.stacked(results).count() == sum(df.count() for df in results.values())
+    # The tables are joined once for all analyses, so none broadcasts measurements of its own.
+    assert "Join" not in sql_suite.stacked(results)._jdf.queryExecution().executedPlan().toString()
 
 
 def test_chart_series_job(spark, scratch):
