@@ -7,18 +7,20 @@ in cubes twice as wide; few stations share such a wide, thinly settled area, so
 the work of every pass grows with the number of stations, not with its square.
 
 Readings are compared as anomalies: the difference from the station's mean of
-that measure and calendar month over all years. Records with months other than
-1 to 12 are left out.
+that measure and calendar month over all years. Every reading is told to some ten
+stations, so a station's year travels as one row: an array with a slot for each
+measure and month. Records with months other than 1 to 12 are left out.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationclimate.functions.stats import exact, mean_of
+from stationclimate.functions.stats import exact_mean
 from stationclimate.operators.joins import checked_small
 from stationclimate.session import written
 
@@ -31,7 +33,8 @@ TEMPERATURES = ["tmax_c", "tmin_c"]
 # The finest grid halves the globe's cube this many times, to cubes of under a kilometre.
 _FINEST = 14
 
-_READING = ["station", "year", "month", "measure"]
+# What each slot of a year's array holds.
+_SLOTS = [(measure, month) for measure in TEMPERATURES for month in range(1, 13)]
 
 
 def _cell(axis: str, edge: Column | float) -> Column:
@@ -83,30 +86,55 @@ def nearest_stations(stations: DataFrame, k: int = N_NEIGHBOURS) -> DataFrame:
 
 
 def neighbours_of(records: DataFrame, registry: DataFrame) -> DataFrame:
-    """Neighbours among the stations that have records and known coordinates."""
+    """Neighbours among the stations that have records and known coordinates, with each station's ``region``."""
     located = registry.where("latitude is not null and longitude is not null").select(
         F.col("file_name").alias("station"), "latitude", "longitude")
-    return nearest_stations(located.join(records.select("station").distinct(), "station", "left_semi"))
+    region = (F.floor("latitude") * 360 + F.floor("longitude")).cast("int").alias("region")
+    near = nearest_stations(located.join(records.select("station").distinct(), "station", "left_semi"))
+    return near.join(located.select("station", region), "station")
 
 
-def temperature_anomalies(records: DataFrame) -> DataFrame:
-    """Every temperature reading: its ``value``, its station's ``norm`` for the month and its ``anomaly``."""
-    readings = records.unpivot(["station", "year", "month"], TEMPERATURES, "measure", "value").where("value is not null")
-    years = Window.partitionBy("station", "month", "measure")
-    norm = mean_of(F.sum(exact("value")).over(years), F.count(exact("value")).over(years))
-    return readings.withColumn("norm", norm).withColumn("anomaly", F.col("value") - F.col("norm"))
+def _in_slots() -> Column:
+    """Aggregate: an array with the value of every slot's measure in its month."""
+    return F.array(*[F.max(F.when(F.col("month") == month, F.col(measure))) for measure, month in _SLOTS])
 
 
-def neighbour_anomalies(anomalies: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Per station, month and measure, the sorted ``anomalies`` of its neighbours, where enough have one."""
-    pairs = checked_small(neighbours.select(F.col("neighbour").alias("_from"), F.col("station").alias("_to")))
-    told = anomalies.join(pairs, F.col("station") == F.col("_from")).select(
-        F.col("_to").alias("station"), "year", "month", "measure", "anomaly")
-    return told.groupBy(*_READING).agg(F.array_sort(F.collect_list("anomaly")).alias("anomalies")).where(
-        F.size("anomalies") >= LEAST_NEIGHBOURS)
+def station_norms(records: DataFrame) -> DataFrame:
+    """Per station, the ``norms`` of all slots and its ``first`` and ``last`` month, counted from year 0."""
+    number = F.col("year") * 12 + F.col("month") - 1
+    months = records.groupBy("station", "month").agg(
+        *[exact_mean(c).alias(c) for c in TEMPERATURES], F.min(number).alias("first"), F.max(number).alias("last"))
+    return months.groupBy("station").agg(_in_slots().alias("norms"), F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def temperature_years(records: DataFrame, norms: DataFrame) -> DataFrame:
+    """Per station and year, the ``readings`` of all slots and their ``anomalies``, NULL where there is none.
+
+    ``records`` has one row per station, year and month.
+    """
+    years = records.groupBy("station", "year").agg(_in_slots().alias("readings"))
+    return years.join(norms.select("station", "norms"), "station").select(
+        "station", "year", "readings", F.zip_with("readings", "norms", lambda value, norm: value - norm).alias("anomalies"))
+
 
+def neighbour_anomalies(years: DataFrame, neighbours: DataFrame, summary: Callable[[Column], Column]) -> DataFrame:
+    """Per station and year, the ``summary`` of its neighbours' sorted anomalies in each slot: ``around``, an array.
 
-def _median(values: str) -> Column:
+    NULL stands where fewer than three neighbours have an anomaly.
+    """
+    pairs = checked_small(neighbours.select(F.col("neighbour").alias("_from"), F.col("station").alias("_to"), "region"))
+    told = years.join(pairs, F.col("station") == F.col("_from")).select(
+        "region", F.col("_to").alias("station"), "year", "anomalies")
+    # Most stations that hear of a year lie in one region. Dealt out by region, its
+    # copies travel side by side, where compression leaves little of them.
+    gathered = told.repartition("region", "year").groupBy("region", "year", "station").agg(F.collect_list("anomalies").alias("told"))
+    sorted_in = lambda slot: F.sort_array(F.array_compact(F.transform("told", lambda year: F.get(year, slot))))
+    found = F.transform(F.sequence(F.lit(0), F.lit(len(_SLOTS) - 1)), sorted_in)
+    return gathered.select("station", "year", F.transform(
+        found, lambda values: F.when(F.size(values) >= LEAST_NEIGHBOURS, summary(values))).alias("around"))
+
+
+def _median(values: Column) -> Column:
     n = F.size(values)
     return (F.get(values, F.floor((n - 1) / 2).cast("int")) + F.get(values, F.floor(n / 2).cast("int"))) / 2
 
@@ -119,11 +147,16 @@ def _calendar(records: DataFrame) -> DataFrame:
 def judged_readings(records: DataFrame, registry: DataFrame) -> DataFrame:
     """Every reading that at least three neighbours can judge, with its ``difference`` from their median anomaly."""
     records = _calendar(records)
-    anomalies = written(temperature_anomalies(records), "anomalies")
-    around = neighbour_anomalies(anomalies, neighbours_of(records, registry))
-    return anomalies.join(around, _READING).select(
-        *_READING, "value", F.size("anomalies").cast("long").alias("n_neighbours"),
-        (F.col("anomaly") - _median("anomalies")).alias("difference"))
+    years = written(temperature_years(records, station_norms(records)), "temperature-years")
+    around = neighbour_anomalies(years, neighbours_of(records, registry), lambda values: F.struct(
+        F.size(values).cast("long").alias("n"), _median(values).alias("median")))
+    slots = F.posexplode(F.arrays_zip("readings", "anomalies", "around")).alias("slot", "at")
+    names = F.array(*[F.struct(F.lit(month).alias("month"), F.lit(measure).alias("measure")) for measure, month in _SLOTS])
+    readings = years.join(around, ["station", "year"]).select("station", "year", slots).select(
+        "station", "year", F.get(names, F.col("slot")).alias("name"), "at.*")
+    return readings.where(F.col("readings").isNotNull() & F.col("around").isNotNull()).select(
+        "station", "year", "name.month", "name.measure", F.col("readings").alias("value"),
+        F.col("around.n").alias("n_neighbours"), (F.col("anomalies") - F.col("around.median")).alias("difference"))
 
 
 def neighbour_check(records: DataFrame, registry: DataFrame, limit: float = 5.0) -> DataFrame:
@@ -139,23 +172,21 @@ def complete_temperature_series(records: DataFrame, registry: DataFrame) -> Data
     three neighbours' readings. Filled values are never used to fill others.
     """
     records = _calendar(records)
-    anomalies = written(temperature_anomalies(records), "anomalies")
-    around = neighbour_anomalies(anomalies, neighbours_of(records, registry)).select(
-        *_READING, (F.aggregate("anomalies", F.lit(0.0), lambda a, b: a + b) / F.size("anomalies")).alias("shift"))
-    norms = anomalies.groupBy("station", "month", "measure").agg(F.max("norm").alias("norm"))
-    number = F.col("year") * 12 + F.col("month") - 1
-    months = records.groupBy("station").agg(F.explode(F.sequence(F.min(number), F.max(number))).alias("number")).select(
-        "station", F.floor(F.col("number") / 12).cast("int").alias("year"), (F.col("number") % 12 + 1).alias("month"),
-        F.explode(F.array(*map(F.lit, TEMPERATURES))).alias("measure"))
-    filled = months.join(anomalies.select(*_READING, "value"), _READING, "left").join(around, _READING, "left").join(
-        norms, ["station", "month", "measure"], "left").select(
-        *_READING, F.coalesce("value", F.col("norm") + F.col("shift")).alias("value"), F.col("value").isNull().alias("missing"))
+    norms = written(station_norms(records), "station-norms")
+    years = written(temperature_years(records, norms), "temperature-years")
+    mean = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b) / F.size(values)
+    shifts = neighbour_anomalies(years, neighbours_of(records, registry), mean).withColumnRenamed("around", "shifts")
+    in_year = lambda number: F.floor(F.col(number) / 12).cast("int")
+    spans = norms.withColumn("year", F.explode(F.sequence(in_year("first"), in_year("last"))))
+    months = spans.join(years.select("station", "year", "readings"), ["station", "year"], "left").join(
+        shifts, ["station", "year"], "left").withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12)))).where(
+        (F.col("year") * 12 + F.col("month") - 1).between(F.col("first"), F.col("last")))
     columns = []
     for measure in TEMPERATURES:
-        own = F.col("measure") == measure
-        columns += [F.max(F.when(own, F.col("value"))).alias(measure),
-                    F.bool_or(own & F.col("missing") & F.col("value").isNotNull()).alias(f"{measure[:4]}_filled")]
-    return filled.groupBy("station", "year", "month").agg(*columns)
+        slot = F.col("month") + (_SLOTS.index((measure, 1)) - 1)
+        value, fill = F.get("readings", slot), F.get("norms", slot) + F.get("shifts", slot)
+        columns += [F.coalesce(value, fill).alias(measure), (value.isNull() & fill.isNotNull()).alias(f"{measure[:4]}_filled")]
+    return months.select("station", "year", "month", *columns)
 
 
 def station_breaks(judged: DataFrame, least_years: int = 20) -> DataFrame:

@@ -142,3 +142,11 @@ def test_complete_series(frames, network):
             assert value == pytest.approx(norm[s, m, measure] + mean(near), abs=1e-9) if fill else value == own
             n_filled += fill
     assert n_filled > 20
+
+
+def test_a_year_of_a_station_is_told_as_one_row(frames):
+    rows, registry = frames[0].where("month > 0"), frames[1]
+    years = nb.temperature_years(rows, nb.station_norms(rows))
+    assert years.count() == rows.select("station", "year").distinct().count()
+    around = nb.neighbour_anomalies(years, nb.neighbours_of(rows, registry), lambda values: values[0])
+    assert around.count() == around.select("station", "year").distinct().count() <= 25 * 24
