@@ -118,7 +118,7 @@ class IncrementalStationLoad:
         winners = F.broadcast(latest) if small else latest
         incoming = lines.join(new_files.select("source"), "source", "left_semi").join(winners, "source", "left_semi")
         stored = self._numbered_records(n).join(winners, "source", "left_semi")
-        merged = last_lines(stored.unionByName(parsed_records(incoming).select(*stored.columns)))
+        merged = last_lines(stored.unionByName(parsed_records(incoming).select(*stored.columns)), latest.count())
 
         target = self._version_path(n + 1)
         merged.write.mode("overwrite").parquet(f"{target}/records")

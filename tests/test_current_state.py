@@ -64,3 +64,12 @@ def test_copies_dropped_on_both_paths(spark):
         rows = parsing.parse_station_rows(frame, distinct=True).collect()
         assert len(rows) == len({(r["source"], r["line_no"]) for r in rows}) == 9
     assert [r["source"] for r in parsing.repeated_sources(lines).collect()] == ["raw/2025/01/01/000000/made.txt"]
+
+
+def test_records_are_dealt_out_before_they_are_grouped(spark):
+    plan = current.current_monthly_records(_lines(spark))._jdf.queryExecution().executedPlan().toString()
+    records = plan[:plan.index("FileScan") if "FileScan" in plan else len(plan)]
+    first = records.index("Exchange hashpartitioning(source")
+    join = records.index("LeftSemi")
+    assert "max_by" in records[:first]
+    assert "max_by" not in records[first:join]
