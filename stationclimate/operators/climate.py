@@ -122,13 +122,19 @@ def classify_sunshine(records: DataFrame, by_station: bool = True) -> DataFrame:
 
 
 def sunny_vs_cloudy(records: DataFrame, by_station: bool = True) -> DataFrame:
-    """Number of months in each sunshine class; an empty class has no row."""
-    keys = _keys(by_station, "classification")
-    return (
-        classify_sunshine(records, by_station=by_station)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n_months"))
-    )
+    """Number of months in each sunshine class; an empty class has no row.
+
+    Pooled, equal readings of a calendar month are counted first. The norms and
+    the classes both come from these few counts, so records are read once.
+    """
+    if by_station:
+        return classify_sunshine(records).groupBy("station", "classification").agg(F.count(F.lit(1)).alias("n_months"))
+    readings = records.where(F.col("sun_hours").isNotNull()).groupBy("month", "sun_hours").agg(F.count(F.lit(1)).alias("n"))
+    month = Window.partitionBy("month")
+    total = F.sum(exact("sun_hours") * F.col("n")).over(month)
+    n = F.sum(F.when(exact("sun_hours").isNotNull(), F.col("n"))).over(month)
+    classified = readings.select("n", _classification(F.col("sun_hours"), total, n).alias("classification"))
+    return classified.groupBy("classification").agg(F.sum("n").alias("n_months"))
 
 
 def decade_trends(records: DataFrame, by_station: bool = True) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from stationclimate.operators import current, parsing
+from pyspark.sql import functions as F
+
+from stationclimate.operators import climate, current, parsing
 from station_rows import file_rows, lines_frame
 
 OLD = "Made-up station\n2000 1 1.0 1.0 1 1.0 1.0\n2000 2 2.0 2.0 2 2.0 2.0\n2000 3 3.0 3.0 3 3.0 3.0"
@@ -73,3 +75,11 @@ def test_records_are_dealt_out_before_they_are_grouped(spark):
     join = records.index("LeftSemi")
     assert "max_by" in records[:first]
     assert "max_by" not in records[first:join]
+
+
+def test_pooled_sunshine_reads_the_records_once(spark):
+    records = parsing.parsed_records(_lines(spark)).withColumn("sun_hours", F.col("tmax_c"))
+    pooled = climate.sunny_vs_cloudy(records, by_station=False)
+    assert pooled._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 2
+    # Readings by month: 1, 9, 1; 2, 8, 7, 2; 3, 3.
+    assert {r["classification"]: r["n_months"] for r in pooled.collect()} == {climate.SUNNIER: 5, climate.CLOUDIER: 4}
