@@ -9,8 +9,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from stationclimate.llm import double_array
+from stationclimate.llm import double_array, phrases
 from stationclimate.llm.phrases import collocations, drop_parts, strongest
+from stationclimate.llm.text import stored
 
 
 def plain_phrases(docs, least, top):
@@ -68,3 +69,12 @@ def test_trie_counts_every_place():
     assert known[places].tolist() == text.tolist()
     places[text == 0] = -1
     assert trie.count(known, places).tolist() == [counts[s] for s in there]
+
+
+def test_each_phrase_is_spelled_once(spark, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(phrases, "stored", lambda df, name, **options: kept.setdefault(name + str(len(kept)), stored(df, name, **options)))
+    docs = spark.createDataFrame([(f"well known words here {i}", "en") for i in range(40)], "text string, lang string")
+    collocations(docs.repartition(8), 30).collect()
+    spelled = [df for name, df in kept.items() if name.startswith("spelled-phrases")]
+    assert [df.count() for df in spelled] == [3, 2, 1]
