@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stationclimate.llm import double_array, phrases
@@ -78,3 +79,12 @@ def test_each_phrase_is_spelled_once(spark, monkeypatch):
     collocations(docs.repartition(8), 30).collect()
     spelled = [df for name, df in kept.items() if name.startswith("spelled-phrases")]
     assert [df.count() for df in spelled] == [3, 2, 1]
+
+
+def test_a_task_holds_few_chunks_at_once(spark):
+    before = spark.conf.get(phrases._BATCH_ROWS)
+    sizes = lambda batches: (pa.record_batch({"n": pa.array([batch.num_rows])}) for batch in batches)
+    with phrases.few_chunks_at_once(spark):
+        found = spark.range(0, 20, 1, 1).mapInArrow(sizes, "n long").collect()
+    assert max(r.n for r in found) <= 2 and sum(r.n for r in found) == 20
+    assert spark.conf.get(phrases._BATCH_ROWS) == before
