@@ -35,3 +35,8 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(year,1990)" in plan
     assert "ReadSchema: struct<metric_id:bigint,tmax_c:double>" in plan
+
+
+def test_revisions_shuffle_each_record_once(spark, sf001):
+    plan = _plan(reports.month_revisions(spark, sf001))
+    assert plan.count("Exchange hashpartitioning(station") == plan.count("Exchange") == 1
