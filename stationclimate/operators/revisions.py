@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationclimate.operators.current import fetches
+from stationclimate.operators.current import by_decade, fetches
 from stationclimate.operators.parsing import DECODED_LINES_SQL, parsed_records
 from stationclimate.schema import VALUE_COLUMNS
 from stationclimate.session import written
@@ -50,10 +50,14 @@ def previous_fetches(lines: DataFrame) -> DataFrame:
 
 
 def fetch_months(lines: DataFrame) -> DataFrame:
-    """Per fetch and month, the values of its winning line (greatest line_no)."""
+    """Per fetch and month, the values of its winning line (greatest line_no).
+
+    Lines are dealt out by file first: nearly every month stands once in its
+    file, and the lines of a file repeat much when they travel side by side.
+    """
     winners = [F.max_by(c, "line_no").alias(c) for c in VALUE_COLUMNS]
     return (
-        parsed_records(lines)
+        parsed_records(lines).repartition("source")
         .groupBy("source", "year", "month")
         .agg(*winners)
         .select("source", "year", "month", F.struct(*VALUE_COLUMNS).alias("v"))
@@ -96,18 +100,19 @@ def record_history(lines: DataFrame) -> DataFrame:
     ``valid_from``) until the station's next fetch after the run, or still
     (``valid_to`` NULL). A value that returns after a change or an absence is a
     new version. The versions of a month are told apart by one sort per station
-    and month, so a busy station spreads over as many tasks as it has months.
+    and month. Records are dealt out by station and decade, so a busy station
+    spreads over tasks, and the rows of a file travel side by side.
     """
     order = written(previous_fetches(lines), "fetch-order")
     following = order.where("previous_source is not null").select(
         F.col("previous_source").alias("source"), F.col("fetched_at").alias("next_at"))
-    states = fetch_months(lines).join(order.join(following, "source", "left"), "source")
-    fetched = Window.partitionBy("station", "year", "month").orderBy("fetched_at", "source")
+    states = by_decade(fetch_months(lines).join(order.join(following, "source", "left"), "source"))
+    fetched = Window.partitionBy("station", "decade", "year", "month").orderBy("fetched_at", "source")
     goes_on = F.lag("source").over(fetched).eqNullSafe(F.col("previous_source")) & F.lag("v").over(fetched).eqNullSafe(F.col("v"))
     first = F.when(F.coalesce(goes_on & F.col("previous_source").isNotNull(), F.lit(False)), 0).otherwise(1)
     runs = states.withColumn("first", first).withColumn("version", F.sum("first").over(fetched))
     at = F.struct("fetched_at", "source")
-    return runs.groupBy("station", "year", "month", "version").agg(
+    return runs.groupBy("station", "decade", "year", "month", "version").agg(
         F.min(at).alias("start"), F.max_by(F.struct("next_at"), at).alias("end"), F.count("*").alias("n_fetches"),
         F.any_value("v").alias("v")).select(
         "station", "year", "month", "start.source", F.col("start.fetched_at").alias("valid_from"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from stationclimate import reports
@@ -40,3 +42,9 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
 def test_revisions_shuffle_each_record_once(spark, sf001):
     plan = _plan(reports.month_revisions(spark, sf001))
     assert plan.count("Exchange hashpartitioning(station") == plan.count("Exchange") == 1
+
+
+def test_history_keeps_the_records_of_a_file_together(spark, sf001):
+    plan = _plan(reports.record_history(spark, sf001))
+    dealt = re.findall(r"Exchange hashpartitioning\((station#\d+, \w+)", plan)
+    assert [keys.split(", ")[1] for keys in dealt] == ["decade"]
